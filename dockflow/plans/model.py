@@ -130,3 +130,16 @@ flows AS (
 )"""
 
 FLOWS_SQL = "WITH " + READINGS_SQL_CTES + "\nSELECT * FROM flows"
+
+
+def on_time_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows over the valid readings that are not late, as a stream produces them.
+
+    A stream must set aside a reading that arrives after a same-or-newer
+    reading of its station; this is the batch equivalent, with segments taken
+    over the remaining readings.
+    """
+    on_time = snap_ops.drop_late(readings(spark, tables_dir))
+    times = on_time.select("crt_dttm").distinct()
+    seg = seg_ops.materialize_segments(seg_ops.segment_times(times))
+    return flow_ops.flows_from_segmented(seg_ops.attach_segments(on_time, seg))
