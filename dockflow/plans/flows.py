@@ -17,7 +17,7 @@ from dockflow.functions.timekeys import utc_ymd
 from dockflow.operators.flows import FLOW_COLUMNS, FLOW_SCHEMA
 from dockflow.operators.joins import broadcast_if_small, distinct_mapping
 from dockflow.plans import model
-from dockflow.plans.model import FLOWS_SQL, READINGS_SQL_CTES
+from dockflow.plans.model import FLOWS_SQL, READINGS_SQL_CTES, TYPED_FLOWS_SQL_CTES
 from dockflow.session import run_folder, run_suffix
 from dockflow.sinks import catalog
 
@@ -156,6 +156,14 @@ def station_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("rent_total") > 0))
 
 
+STATION_PEAK_HOUR_SQL = "WITH " + TYPED_FLOWS_SQL_CTES + """
+, per AS (SELECT stt_id, day_type, hh, CAST(sum(rent_cnt) AS BIGINT) AS total FROM typed
+          GROUP BY stt_id, day_type, hh)
+SELECT stt_id, day_type, hh AS peak_hh, total AS rent_total FROM (
+  SELECT *, row_number() OVER (PARTITION BY stt_id, day_type ORDER BY total DESC, hh) AS rn FROM per)
+WHERE rn = 1 AND total > 0"""
+
+
 def empty_full_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and day: readings with a count, empty readings, full readings."""
     readings = model.readings(spark, tables_dir)

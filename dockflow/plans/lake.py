@@ -19,6 +19,7 @@ from dockflow.operators.flows import FLOW_COLUMNS
 from dockflow.operators.stats import STAT_KEYS, STATS_SCHEMA, merge_additive
 from dockflow.plans import model
 from dockflow.plans.flows import PARTITION_COLUMNS, new_flow_table, write_flow_table
+from dockflow.plans.model import READINGS_SQL_CTES
 from dockflow.plans.stats import day_partials
 from dockflow.session import run_folder, run_suffix
 from dockflow.sinks import catalog
@@ -244,3 +245,7 @@ def lake_adhoc_sql(spark: SparkSession, tables_dir: str, sql: str = DASHBOARD_SQ
     return lake_sql(spark, sql, {"bicycle_rent_info": model.flows(spark, tables_dir),
                                  "station_hourly_stats": hourly_occupancy_stats(spark, tables_dir),
                                  "holiday_calendar": model.holidays(spark, tables_dir)})
+
+
+FLOW_PARTITIONS_REGISTERED_SQL = "WITH " + READINGS_SQL_CTES + """
+SELECT ymd, hh, count(*) AS flow_rows FROM flows GROUP BY ymd, hh"""

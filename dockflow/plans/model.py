@@ -89,7 +89,7 @@ decoded AS (
   FROM objs
 )"""
 
-READINGS_SQL_CTES = RECORDS_SQL_CTES + """,
+VALID_READINGS_SQL_CTES = RECORDS_SQL_CTES + """,
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY stt_id, crt_ts
                                ORDER BY msg_ts, msg_partition, msg_offset) AS arrival_rank
@@ -99,7 +99,10 @@ readings AS (
   SELECT stt_id, crt_ts AS crt_dttm, stt_nm, tot_rack_cnt, tot_prk_cnt, stt_lttd, stt_lgtd,
          msg_ts, msg_partition, msg_offset
   FROM ranked WHERE arrival_rank = 1
-),
+)"""
+
+# Segments, last known counts and flows over a CTE named ``readings``.
+SEGMENT_FLOWS_SQL_CTES = """
 times AS (
   SELECT crt_dttm, lag(crt_dttm) OVER (ORDER BY crt_dttm) AS prev_time
   FROM (SELECT DISTINCT crt_dttm FROM readings)
@@ -129,8 +132,24 @@ flows AS (
   FROM known WHERE NOT is_seed
 )"""
 
+
+READINGS_SQL_CTES = VALID_READINGS_SQL_CTES + ",\n" + SEGMENT_FLOWS_SQL_CTES
+
 FLOWS_SQL = "WITH " + READINGS_SQL_CTES + "\nSELECT * FROM flows"
 
+# Reference SQL: flows labelled with their day type.
+TYPED_FLOWS_SQL_CTES = READINGS_SQL_CTES + """,
+typed AS (
+  SELECT f.*, CASE WHEN isodow(try_strptime(f.ymd, '%Y%m%d')) >= 6 OR h.holiday_ymd IS NOT NULL
+                   THEN 'HOLIDAY_OR_WEEKEND' ELSE 'WEEKDAY' END AS day_type
+  FROM flows f LEFT JOIN (SELECT DISTINCT holiday_ymd FROM holiday_calendar) h ON f.ymd = h.holiday_ymd
+),
+stats AS (
+  SELECT stt_id, hh, day_type, CAST(coalesce(sum(lst_prk_cnt), 0) AS BIGINT) AS sum_prk_cnt,
+         count(lst_prk_cnt) AS total_data_cnt
+  FROM typed GROUP BY stt_id, hh, day_type
+)"""
+
 
 def on_time_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flows over the valid readings that are not late, as a stream produces them.
@@ -143,3 +162,14 @@ def on_time_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     times = on_time.select("crt_dttm").distinct()
     seg = seg_ops.materialize_segments(seg_ops.segment_times(times))
     return flow_ops.flows_from_segmented(seg_ops.attach_segments(on_time, seg))
+
+
+ON_TIME_FLOWS_SQL = "WITH " + VALID_READINGS_SQL_CTES.replace("readings AS (", "all_readings AS (") + """,
+readings AS (
+  SELECT * EXCLUDE (newest_before) FROM (
+    SELECT *, max(crt_dttm) OVER (PARTITION BY stt_id ORDER BY msg_ts, msg_partition, msg_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+    FROM all_readings)
+  WHERE newest_before IS NULL OR newest_before < crt_dttm
+),
+""" + SEGMENT_FLOWS_SQL_CTES + "\nSELECT * FROM flows"

@@ -16,21 +16,7 @@ from dockflow.operators.joins import broadcast_if_small
 from dockflow.operators.stats import STAT_KEYS, merge_additive, safe_mean, sum_count
 from dockflow.plans import model
 from dockflow.plans.flows import station_district_map
-from dockflow.plans.model import READINGS_SQL_CTES
-
-# Reference SQL: flows labelled with their day type.
-TYPED_FLOWS_SQL_CTES = READINGS_SQL_CTES + """,
-typed AS (
-  SELECT f.*, CASE WHEN isodow(try_strptime(f.ymd, '%Y%m%d')) >= 6 OR h.holiday_ymd IS NOT NULL
-                   THEN 'HOLIDAY_OR_WEEKEND' ELSE 'WEEKDAY' END AS day_type
-  FROM flows f LEFT JOIN (SELECT DISTINCT holiday_ymd FROM holiday_calendar) h ON f.ymd = h.holiday_ymd
-),
-stats AS (
-  SELECT stt_id, hh, day_type, CAST(coalesce(sum(lst_prk_cnt), 0) AS BIGINT) AS sum_prk_cnt,
-         count(lst_prk_cnt) AS total_data_cnt
-  FROM typed GROUP BY stt_id, hh, day_type
-)"""
-
+from dockflow.plans.model import READINGS_SQL_CTES, TYPED_FLOWS_SQL_CTES
 
 def typed_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_day_type(model.flows(spark, tables_dir), model.holidays(spark, tables_dir))
@@ -183,10 +169,3 @@ SELECT d.district, s.hh, s.day_type, CAST(sum(s.sum_prk_cnt) AS BIGINT) AS sum_p
             ELSE sum(s.sum_prk_cnt)::DOUBLE / sum(s.total_data_cnt) END AS avg_prk_cnt
 FROM stats s JOIN (SELECT DISTINCT stt_id, district FROM station_districts) d USING (stt_id)
 GROUP BY d.district, s.hh, s.day_type"""
-
-STATION_PEAK_HOUR_SQL = "WITH " + TYPED_FLOWS_SQL_CTES + """
-, per AS (SELECT stt_id, day_type, hh, CAST(sum(rent_cnt) AS BIGINT) AS total FROM typed
-          GROUP BY stt_id, day_type, hh)
-SELECT stt_id, day_type, hh AS peak_hh, total AS rent_total FROM (
-  SELECT *, row_number() OVER (PARTITION BY stt_id, day_type ORDER BY total DESC, hh) AS rn FROM per)
-WHERE rn = 1 AND total > 0"""
