@@ -176,8 +176,7 @@ def fold_newest_day(spark: SparkSession, flow_table: str, stats_table: str, part
     db, name = stats_table.split(".")
     staging = f"{db}._staging_{name}_{run_suffix()}"
     catalog.table_replace(result, staging)
-    (new_partials.select("stt_id", "hh", "day_type", "day_sum", "day_cnt", "day_rows", "ymd")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(partials_table))
+    catalog.replace_table_partitions(spark, new_partials, partials_table, ["ymd"])
     catalog.insert_overwrite(spark.table(staging), stats_table)
     catalog.drop_table(spark, staging)
     return days

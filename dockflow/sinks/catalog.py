@@ -37,7 +37,17 @@ def create_database(spark: SparkSession, name: str, use: bool = False) -> None:
 
 def create_external_table(spark: SparkSession, table: str, schema: str, location: str,
                           partitioned_by: list[str] | None = None) -> None:
-    """Declare a Parquet table over ``location`` if it is absent."""
+    """Declare a Parquet table over ``location`` if it is absent.
+
+    An empty append first makes sure the folder exists, so that registering
+    partitions of a table nothing was written to yet finds an empty table
+    rather than a missing folder.
+    """
+    empty = spark.createDataFrame([], schema)
+    writer = empty.write.mode("append")
+    if partitioned_by:
+        writer = writer.partitionBy(*partitioned_by)
+    writer.parquet(location)
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_check_name(table)} ({schema}) USING parquet"
               f"{parts} LOCATION {_sql_string(location)}")
@@ -52,6 +62,26 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
     spark.sql(f"ALTER TABLE {_check_name(table)} RECOVER PARTITIONS")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The storage folder of a catalog table."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_check_name(table)}").collect():
+        if row[0] == "Location":
+            return row[1]
+    raise ValueError(f"table {table} has no location")
+
+
+def replace_table_partitions(spark: SparkSession, df: DataFrame, table: str, by: list[str]) -> None:
+    """Replace exactly the partitions of a catalog table that ``df`` holds rows for.
+
+    Written through the table's folder with dynamic partition overwrite, then
+    registered, so partitions absent from ``df`` keep their files.
+    """
+    target = spark.table(table).columns
+    overwrite_partitions(df.select(*target), table_location(spark, table), by)
+    recover_partitions(spark, table)
+    spark.sql(f"REFRESH TABLE {_check_name(table)}")
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_check_name(table)}")
 
