@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.session import materialize
+
 
 def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per ``key``: the greatest by ``order``, nulls losing at every level.

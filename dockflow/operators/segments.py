@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dockflow.operators.joins import broadcast_if_small
 from dockflow.operators.snapshots import decode_keys
+from dockflow.session import materialize
 
 MAX_GAP_SECONDS = 600
 BUCKET_SECONDS = 86400
@@ -30,8 +31,11 @@ def poll_times(feed: DataFrame) -> DataFrame:
     parseable time, and deduplication never removes a time, so the keys suffice.
     """
     keys = decode_keys(feed.select("msg_key"))
-    return (keys.where(F.col("stt_id").isNotNull() & F.col("crt_ts").isNotNull())
-            .select(F.col("crt_ts").alias("crt_dttm")).distinct())
+    ok = F.col("stt_id").isNotNull() & F.col("crt_ts").isNotNull()
+    # Validity is aggregated and checked per time, not filtered per row, so the
+    # key decoding stays after any repartition that spreads the scan.
+    return (keys.groupBy(F.col("crt_ts").alias("crt_dttm")).agg(F.max(ok).alias("_ok"))
+            .where(F.col("_ok")).select("crt_dttm"))
 
 
 def segment_times(times: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS,
@@ -114,7 +118,7 @@ def materialize_segments(seg_times: DataFrame) -> DataFrame:
     The table has one row per poll time, so it is small next to the readings;
     materialising it once lets it be counted and then broadcast to the joins.
     """
-    return seg_times.checkpoint(eager=True)
+    return materialize(seg_times)
 
 
 def attach_segments(readings: DataFrame, seg_times: DataFrame,

@@ -8,7 +8,7 @@ poll time; everything else is set aside with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.decode import json_object_fields, parse_local_time, strict_int, utf8_text
@@ -68,16 +68,25 @@ def decode_snapshots(feed: DataFrame) -> DataFrame:
             ))
 
 
-def first_arrivals(decoded: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
+def first_arrivals(decoded: DataFrame, keys: list[str], carry: list[str],
+                   valid: Column | None = None) -> DataFrame:
     """Per key, the row that arrived first, with its ``carry`` columns.
 
     Expressed as ``min`` over a struct led by the arrival order, so Spark runs a
     partial aggregate before the shuffle: many copies of one hot key collapse
     inside each map task instead of piling into one reducer.
+
+    ``valid`` marks usable rows.  It is aggregated and checked after grouping
+    (a key holds valid rows only when the key columns themselves are valid),
+    rather than applied as a row filter, so the optimizer cannot move the
+    decoding it depends on below a repartition that spreads the scan.
     """
     payload = [c for c in carry if c not in keys and c not in ARRIVAL]
     first = F.min(F.struct(*[F.col(c) for c in ARRIVAL + payload])).alias("_first")
-    agg = decoded.groupBy(*keys).agg(first)
+    aggs = [first] + ([F.max(valid).alias("_valid")] if valid is not None else [])
+    agg = decoded.groupBy(*keys).agg(*aggs)
+    if valid is not None:
+        agg = agg.where(F.col("_valid"))
     return agg.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in ARRIVAL + payload])
 
 
@@ -87,9 +96,9 @@ def valid_readings(decoded: DataFrame) -> DataFrame:
     Records without a station or a parseable time are dropped.  ``crt_dttm`` in
     the result is the parsed poll time.
     """
-    usable = (decoded.where(F.col("stt_id").isNotNull() & F.col("crt_ts").isNotNull())
-              .drop("crt_dttm").withColumnRenamed("crt_ts", "crt_dttm"))
-    firsts = first_arrivals(usable, ["stt_id", "crt_dttm"], READING_COLUMNS)
+    usable = decoded.drop("crt_dttm").withColumnRenamed("crt_ts", "crt_dttm")
+    ok = F.col("stt_id").isNotNull() & F.col("crt_dttm").isNotNull()
+    firsts = first_arrivals(usable, ["stt_id", "crt_dttm"], READING_COLUMNS, valid=ok)
     return firsts.select(*READING_COLUMNS)
 
 
@@ -103,8 +112,8 @@ def quarantine(feed: DataFrame) -> DataFrame:
     """
     records = distinct_records(feed)
     keyed = decode_keys(records)
-    usable = keyed.where(F.col("stt_id").isNotNull() & F.col("crt_ts").isNotNull())
-    winners = (first_arrivals(usable, ["stt_id", "crt_ts"], [])
+    ok = F.col("stt_id").isNotNull() & F.col("crt_ts").isNotNull()
+    winners = (first_arrivals(keyed, ["stt_id", "crt_ts"], [], valid=ok)
                .select(F.col("msg_partition").alias("_wp"), F.col("msg_offset").alias("_wo"),
                        F.lit(True).alias("_winner")))
     tagged = keyed.join(winners, (keyed["msg_partition"] == winners["_wp"])

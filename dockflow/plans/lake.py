@@ -21,7 +21,7 @@ from dockflow.plans import model
 from dockflow.plans.flows import PARTITION_COLUMNS, new_flow_table, write_flow_table
 from dockflow.plans.model import READINGS_SQL_CTES
 from dockflow.plans.stats import day_partials
-from dockflow.session import run_folder, run_suffix
+from dockflow.session import materialize, run_folder, run_suffix
 from dockflow.sinks import catalog
 
 PARTIALS_SCHEMA = ("stt_id STRING, hh STRING, day_type STRING, day_sum BIGINT, day_cnt BIGINT, "
@@ -149,9 +149,9 @@ def fold_newest_day(spark: SparkSession, flow_table: str, stats_table: str, part
     days = sorted({d for d in flow_days if d not in loaded} | {flow_days[-1]})
 
     flows = spark.table(flow_table).where(F.col("ymd").isin(days))
-    new_partials = day_partials(flows, holidays).join(
+    new_partials = materialize(day_partials(flows, holidays).join(
         flows.groupBy("ymd", "stt_id", "hh").agg(F.count(F.lit(1)).alias("day_rows")),
-        ["ymd", "stt_id", "hh"]).checkpoint(eager=True)
+        ["ymd", "stt_id", "hh"]))
     old_partials = spark.table(partials_table).where(F.col("ymd").isin(days))
 
     measures = ["sum_prk_cnt", "total_data_cnt", "rows"]

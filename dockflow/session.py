@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on: adaptive execution for runtime re-planning and skew
+# Recommended settings: adaptive execution for runtime re-planning and skew
 # splitting, UTC so that timestamps print as the wall-clock text they came from.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Keep one JSON parse per record: field-by-field pruning of from_json would
+    # parse each message once per field read.
+    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
 }
 
 
@@ -65,3 +68,17 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 def run_suffix() -> str:
     """A short unique suffix for catalog names created by one run."""
     return uuid.uuid4().hex[:10]
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder once and cut its lineage.
+
+    The frame is cached for the duration of the checkpoint, because writing a
+    checkpoint otherwise recomputes the frame a second time after counting it.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
