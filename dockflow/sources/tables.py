@@ -36,22 +36,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, by: list[str], min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
 
     A feed stored as a few large row groups scans in a few tasks, and decoding
-    JSON in them would leave most cores idle.  A large feed already scans in
-    many tasks, and then this is a no-op.
+    JSON in them would leave most cores idle.  Rows are hashed on ``by`` (a
+    deterministic placement that needs no sort, unlike round-robin).  A large
+    feed already scans in many tasks, and then this is a no-op.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
+        return df.repartition(want, *by)
     return df
 
 
 def read_feed(spark: SparkSession, tables_dir: str, name: str = "station_feed") -> DataFrame:
     """Read a raw message feed with the declared broker-record schema, spread over the cores."""
-    return spread(read_table(spark, tables_dir, name))
+    return spread(read_table(spark, tables_dir, name), ["msg_partition", "msg_offset"])
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
