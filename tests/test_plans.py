@@ -10,12 +10,12 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_poll_times_read_only_the_key(spark, sf001):
+def test_poll_times_never_read_the_value_payload(spark, sf001):
+    """Poll times need the key only (plus the record coordinates used to spread a small scan)."""
     times = seg_ops.poll_times(model.feed(spark, sf001))
     text = times._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in text.splitlines() if "FileScan" in line or "Scan parquet" in line]
-    assert scan and all("msg_value" not in line and "ReadSchema: struct<msg_key:binary>" in line
-                        for line in scan), scan
+    assert scan and all("msg_value" not in line and "msg_key:binary" in line for line in scan), scan
 
 
 def test_flows_broadcast_segments_and_stay_in_the_jvm(spark, sf001):
