@@ -132,7 +132,8 @@ def fold_newest_day(spark: SparkSession, flow_table: str, stats_table: str, part
     2. The days to load are the newest day (it may have grown since the last
        run) and every day absent from the ledger of per-day partials.
     3. Only those days' partitions are read.  Their new partials, minus the
-       partials stored for them before, are added to the existing totals.
+       partials stored for them before, are added to the existing totals; no
+       other day is read.
     4. The new totals go to a uniquely named staging table, the ledger days are
        replaced, the statistics table is overwritten from staging and the
        staging table is dropped.  A run that stops after staging is finished by
@@ -154,24 +155,18 @@ def fold_newest_day(spark: SparkSession, flow_table: str, stats_table: str, part
         ["ymd", "stt_id", "hh"]))
     old_partials = spark.table(partials_table).where(F.col("ymd").isin(days))
 
-    measures = ["sum_prk_cnt", "total_data_cnt", "rows"]
+    measures = ["sum_prk_cnt", "total_data_cnt", "flow_rows"]
     added = new_partials.select(*STAT_KEYS, F.col("day_sum").alias("sum_prk_cnt"),
-                                F.col("day_cnt").alias("total_data_cnt"), F.col("day_rows").alias("rows"))
+                                F.col("day_cnt").alias("total_data_cnt"),
+                                F.col("day_rows").alias("flow_rows"))
     removed = old_partials.select(*STAT_KEYS, (-F.col("day_sum")).alias("sum_prk_cnt"),
                                   (-F.col("day_cnt")).alias("total_data_cnt"),
-                                  (-F.col("day_rows")).alias("rows"))
-    # Rows behind each existing key, over the ledger days that are kept.
-    kept_rows = (spark.table(partials_table).where(~F.col("ymd").isin(days))
-                 .groupBy(*STAT_KEYS).agg(F.sum("day_rows").alias("rows")))
-    old_stats = spark.table(stats_table).join(kept_rows, STAT_KEYS, "left").select(
-        *STAT_KEYS, "sum_prk_cnt", "total_data_cnt", F.coalesce("rows", F.lit(0)).alias("rows"))
-    delta = merge_additive(added, removed, STAT_KEYS, measures)
-    merged = merge_additive(old_stats, delta, STAT_KEYS, measures)
-    # A key keeps a row while any flow row of a loaded day supports it.
-    supported = merged.join(
-        spark.table(partials_table).where(~F.col("ymd").isin(days)).select(*STAT_KEYS)
-        .unionByName(new_partials.select(*STAT_KEYS)).distinct(), STAT_KEYS, "left_semi")
-    result = supported.select(*STAT_KEYS, "sum_prk_cnt", "total_data_cnt")
+                                  (-F.col("day_rows")).alias("flow_rows"))
+    # Every key carries the number of flow rows behind it, so a key whose rows all
+    # belonged to a replaced day disappears without rereading the other days.
+    merged = merge_additive(spark.table(stats_table), merge_additive(added, removed, STAT_KEYS, measures),
+                            STAT_KEYS, measures)
+    result = merged.where(F.col("flow_rows") > 0)
 
     db, name = stats_table.split(".")
     staging = f"{db}._staging_{name}_{run_suffix()}"
@@ -182,10 +177,14 @@ def fold_newest_day(spark: SparkSession, flow_table: str, stats_table: str, part
     return days
 
 
+# The statistics table also counts the flow rows behind each key.
+STATS_TABLE_SCHEMA = STATS_SCHEMA + ", flow_rows BIGINT"
+
+
 def create_stats_tables(spark: SparkSession, stats_table: str, partials_table: str,
                         stats_location: str, partials_location: str) -> None:
     catalog.create_database(spark, stats_table.split(".")[0])
-    catalog.create_external_table(spark, stats_table, STATS_SCHEMA, stats_location)
+    catalog.create_external_table(spark, stats_table, STATS_TABLE_SCHEMA, stats_location)
     catalog.create_external_table(spark, partials_table, PARTIALS_SCHEMA, partials_location, ["ymd"])
 
 
@@ -205,7 +204,7 @@ def incremental_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     holidays = model.holidays(spark, tables_dir)
     fold_newest_day(spark, flow_table, stats_table, partials_table, holidays)
     fold_newest_day(spark, flow_table, stats_table, partials_table, holidays)
-    return spark.table(stats_table)
+    return spark.table(stats_table).select(*STAT_KEYS, "sum_prk_cnt", "total_data_cnt")
 
 
 # --- ad-hoc SQL -------------------------------------------------------------------------
