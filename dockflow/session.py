@@ -20,9 +20,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Keep one JSON parse per record: field-by-field pruning of from_json would
-    # parse each message once per field read.
-    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
 }
 
 

@@ -55,3 +55,8 @@ def test_newest_day_read_prunes_partitions(spark, scratch_dir):
     text = plan_text(day)
     assert "PartitionFilters: [isnotnull(ymd" in text and "20240106" in text
     assert day.count() == 1
+
+
+def test_each_message_value_is_parsed_once(spark, sf001):
+    plan = model.readings(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("cast(msg_value") == 1
