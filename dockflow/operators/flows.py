@@ -27,10 +27,13 @@ def with_last_known_count(readings: DataFrame, count_col: str = "tot_prk_cnt",
     A window partitioned by station and segment: after deduplication a station
     has at most one reading per poll time, so each window group is bounded by
     the number of polls in a segment, however hot the station's raw feed is.
+    The rows are hashed on the station alone, which also satisfies the window;
+    reports grouped by station and other keys then aggregate in place without
+    another shuffle.
     """
     w = (Window.partitionBy("stt_id", "segment_no").orderBy("crt_dttm")
          .rowsBetween(Window.unboundedPreceding, -1))
-    return readings.withColumn(out_col, F.last(count_col, ignorenulls=True).over(w))
+    return readings.repartition("stt_id").withColumn(out_col, F.last(count_col, ignorenulls=True).over(w))
 
 
 def level_to_flows(df: DataFrame, prev_col: str = "prev_prk_cnt",
