@@ -31,8 +31,8 @@ from dockflow.session import materialize
 END = b""  # counted as a token after each text
 SMOOTHING = 0.1
 
-STATE = 32
-WORD_CLASSES, CLASS_WORDS = 32, 64  # classes of frequent words, each with learned word probabilities
+STATE = 16
+WORD_CLASSES, CLASS_WORDS = 16, 64  # classes of frequent words, each with learned word probabilities
 ENDING_CLASSES = 32
 FREQUENT = WORD_CLASSES * CLASS_WORDS
 CLASSES = WORD_CLASSES + ENDING_CLASSES
@@ -41,8 +41,8 @@ CLASSES = WORD_CLASSES + ENDING_CLASSES
 KNOWN_WORDS = 262_144
 COUNTED_AT_ONCE = 500_000  # distinct words a counting task holds before passing them on
 
-LANES = 128  # texts read side by side
-WINDOW_TOKENS = 4096  # tokens between two updates, over all lanes
+LANES = 256  # texts read side by side
+WINDOW_TOKENS = 8192  # tokens between two updates, over all lanes
 ROUNDS = 2
 RATE = 0.1
 BLOCK = 16_384  # model parameters in one row while averaging
@@ -81,10 +81,8 @@ class Lexicon:
     def denominator(self) -> float:
         return self.total + SMOOTHING * (self.distinct + 1)
 
-    def inputs(self) -> np.ndarray:
-        """Model input of each word: its own if it is frequent, else that of its ending."""
-        rest = [FREQUENT + ending_class(w) for w in self.words[FREQUENT:]]
-        return np.array([*range(min(FREQUENT, len(self.words))), *rest], dtype=np.int32)
+    def frequent(self) -> dict[bytes, int]:
+        return {w: i for i, w in enumerate(self.words[:FREQUENT])}
 
 
 def read_lexicon(vocabulary: DataFrame, most: int = KNOWN_WORDS) -> Lexicon:
@@ -147,11 +145,24 @@ class Model:
         return keep, add
 
 
-def softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    return logits
+def exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of each row, in place, and their sums."""
+    np.exp(np.minimum(logits, 60, out=logits), out=logits)
+    return logits, logits @ np.ones(logits.shape[1], dtype=logits.dtype)
+
+
+def prediction_error(logits: np.ndarray, right: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Slope of the log-loss by the logits: probabilities, less one for the right answer."""
+    shares, sums = exponentials(logits)
+    shares *= (weight / sums)[:, None]
+    shares[np.arange(len(right)), right] -= weight
+    return shares
+
+
+def log_share(logits: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Log-probability of the right answer in each row."""
+    found = np.minimum(logits[np.arange(len(right)), right], 60)
+    return found - np.log(exponentials(logits)[1])
 
 
 def pack(lengths: np.ndarray, lanes: int) -> list[list[int]]:
@@ -205,15 +216,14 @@ def token_scores(model: Model, inputs: np.ndarray, sizes: np.ndarray) -> np.ndar
     keep, add = model.gates()
     scores = np.zeros(len(inputs) + 1, dtype=np.float32)
     state = np.zeros((len(sizes), STATE), dtype=np.float32)
-    for places, there in windows(sizes, 4 * WINDOW_TOKENS):
+    for places, there in windows(sizes, WINDOW_TOKENS):
         read = np.where(there, inputs[places], model.end)
         states, state = read_states(keep, add, read, state[:places.shape[1]])
         hidden, read = states.reshape(-1, STATE), read.ravel()
         classes = classes_of(read)
-        found = np.log(softmax(hidden @ model.classes + model.class_bias)[np.arange(len(read)), classes])
+        found = log_share(hidden @ model.classes + model.class_bias, classes)
         for k, rows in class_groups(classes):
-            p = softmax(hidden[rows] @ model.words[k] + model.word_bias[k])
-            found[rows] += np.log(p[np.arange(len(rows)), read[rows] - k * CLASS_WORDS])
+            found[rows] += log_share(hidden[rows] @ model.words[k] + model.word_bias[k], read[rows] - k * CLASS_WORDS)
         scores[places.ravel()] = found
     return scores[:-1]
 
@@ -223,7 +233,7 @@ class Trainer:
 
     def __init__(self, model: Model):
         self.model = model
-        self.past = np.full(Model.size(), 1e-4, dtype=np.float32)
+        self.past = np.full(Model.size(), 10, dtype=np.float32)
 
     def train(self, inputs: np.ndarray, sizes: np.ndarray) -> None:
         state = np.zeros((len(sizes), STATE), dtype=np.float32)
@@ -237,18 +247,15 @@ class Trainer:
         keep, add = model.gates()
         states, after = read_states(keep, add, read, state)
         hidden, flat = states.reshape(-1, STATE), read.ravel()
-        rows, weight = np.arange(len(flat)), (there.ravel() / max(there.sum(), 1)).astype(np.float32)
+        weight = there.ravel().astype(np.float32)
         classes = classes_of(flat)
-        wrong = softmax(hidden @ model.classes + model.class_bias)
-        wrong[rows, classes] -= 1
-        wrong *= weight[:, None]
+        wrong = prediction_error(hidden @ model.classes + model.class_bias, classes, weight)
         slope.classes[:], slope.class_bias[:] = hidden.T @ wrong, wrong.sum(axis=0)
         back = wrong @ model.classes.T
         for k, mine in class_groups(classes):
-            wrong = softmax(hidden[mine] @ model.words[k] + model.word_bias[k])
-            wrong[np.arange(len(mine)), flat[mine] - k * CLASS_WORDS] -= 1
-            wrong *= weight[mine, None]
-            slope.words[k], slope.word_bias[k] = hidden[mine].T @ wrong, wrong.sum(axis=0)
+            own = hidden[mine]
+            wrong = prediction_error(own @ model.words[k] + model.word_bias[k], flat[mine] - k * CLASS_WORDS, weight[mine])
+            slope.words[k], slope.word_bias[k] = own.T @ wrong, wrong.sum(axis=0)
             back[mine] += wrong @ model.words[k].T
         back = back.reshape(states.shape)
         kept = keep[read]
@@ -268,25 +275,17 @@ class Trainer:
         return after
 
 
-class Reader:
-    """Turns texts into model inputs, with a table of the known words."""
+class Endings(dict):
+    """Model input of a word outside the learned classes, by the word's last two bytes."""
+
+    def __missing__(self, ending: bytes) -> int:
+        self[ending] = FREQUENT + ending_class(ending)
+        return self[ending]
 
-    def __init__(self, words: list[bytes], inputs: np.ndarray):
-        self.rank = {w: i for i, w in enumerate(words)}
-        self.inputs = inputs
 
-    def read(self, texts: pd.Series) -> tuple[list[list[bytes]], list[np.ndarray], list[np.ndarray]]:
-        """Tokens, ranks (-1: not known here) and inputs of each text."""
-        words = [tokens(t) for t in texts]
-        ranks, inputs = [], []
-        for line in words:
-            rank = np.array([self.rank.get(w, -1) for w in line], dtype=np.int32)
-            own = self.inputs[rank]
-            for i in np.flatnonzero(rank < 0).tolist():
-                own[i] = FREQUENT + ending_class(line[i])
-            ranks.append(rank)
-            inputs.append(own)
-        return words, ranks, inputs
+def model_inputs(words: list[bytes], frequent: dict[bytes, int], endings: Endings) -> np.ndarray:
+    """Model input of each word."""
+    return np.array([i if (i := frequent.get(w)) is not None else endings[w[-2:]] for w in words], dtype=np.int32)
 
 
 def in_lanes(inputs: list[np.ndarray], lanes: int = LANES) -> tuple[np.ndarray, np.ndarray, list[int]]:
@@ -300,17 +299,16 @@ def in_lanes(inputs: list[np.ndarray], lanes: int = LANES) -> tuple[np.ndarray,
 
 def train_model(docs: DataFrame, part: Column, lexicon: Lexicon) -> np.ndarray:
     """Parameters trained on ``docs``; ``part`` deals each document to one of the rounds."""
-    shared = docs.sparkSession.sparkContext.broadcast((lexicon.words, lexicon.inputs()))
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon.frequent())
     model = Model.start(lexicon)
     for number in range(ROUNDS):
         vector, end = model.vector, model.end
 
         def train(batches: Iterator[pd.DataFrame], vector=vector, end=end) -> Iterator[pd.DataFrame]:
-            reader = Reader(*shared.value)
-            trainer, seen = Trainer(Model(vector.copy(), end)), 0
+            trainer, endings, seen = Trainer(Model(vector.copy(), end)), Endings(), 0
             for batch in batches:
                 if len(batch):
-                    inputs, sizes, _ = in_lanes(reader.read(batch["text"])[2])
+                    inputs, sizes, _ = in_lanes([model_inputs(tokens(t), shared.value, endings) for t in batch["text"]])
                     trainer.train(inputs, sizes)
                     seen += len(inputs)
             if seen:
@@ -344,17 +342,19 @@ def score_texts(docs: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, vector
     end = Model.start(lexicon).end
     bottom = lexicon.denominator()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (lexicon.words, lexicon.inputs(), np.log10((lexicon.counts + SMOOTHING) / bottom), vector))
+        (lexicon.words, lexicon.frequent(), np.log10((lexicon.counts + SMOOTHING) / bottom), vector))
     in_ending = np.log10(lexicon.ending_mass / bottom)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, inputs, by_count, vector = shared.value
-        reader = Reader(words, inputs)
+        words, frequent, by_count, vector = shared.value
+        known, endings = {w: i for i, w in enumerate(words)}, Endings()
         model = Model(vector.copy(), end)
         for batch in batches:
             if not len(batch):
                 continue
-            texts, ranks, inputs = reader.read(batch["text"])
+            texts = [tokens(t) for t in batch["text"]]
+            ranks = [np.array([known.get(w, -1) for w in words], dtype=np.int32) for words in texts]
+            inputs = [model_inputs(words, frequent, endings) for words in texts]
             flat, sizes, order = in_lanes(inputs)
             rank = np.concatenate([ranks[i] for i in order])
             base = np.where(rank >= 0, by_count[rank], 0)
