@@ -288,6 +288,18 @@ def model_inputs(words: list[bytes], frequent: dict[bytes, int], endings: Ending
     return np.array([i if (i := frequent.get(w)) is not None else endings[w[-2:]] for w in words], dtype=np.int32)
 
 
+def portions(batches: Iterator[pd.DataFrame], most_chars: int = 8_000_000) -> Iterator[pd.DataFrame]:
+    """Batches cut so that a portion's texts have at most ``most_chars`` characters, or are one text."""
+    for batch in batches:
+        sizes = np.cumsum(batch["text"].str.len().fillna(0).to_numpy(dtype=np.int64))
+        start = 0
+        while start < len(batch):
+            before = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, before + most_chars, side="right")))
+            yield batch.iloc[start:end]
+            start = end
+
+
 def in_lanes(inputs: list[np.ndarray], lanes: int = LANES) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """All inputs lane after lane, the longest lane first; the lanes' sizes; the texts' order."""
     dealt = pack(np.array([len(x) for x in inputs]), lanes)
@@ -306,11 +318,10 @@ def train_model(docs: DataFrame, part: Column, lexicon: Lexicon) -> np.ndarray:
 
         def train(batches: Iterator[pd.DataFrame], vector=vector, end=end) -> Iterator[pd.DataFrame]:
             trainer, endings, seen = Trainer(Model(vector.copy(), end)), Endings(), 0
-            for batch in batches:
-                if len(batch):
-                    inputs, sizes, _ = in_lanes([model_inputs(tokens(t), shared.value, endings) for t in batch["text"]])
-                    trainer.train(inputs, sizes)
-                    seen += len(inputs)
+            for batch in portions(batches):
+                inputs, sizes, _ = in_lanes([model_inputs(tokens(t), shared.value, endings) for t in batch["text"]])
+                trainer.train(inputs, sizes)
+                seen += len(inputs)
             if seen:
                 blocks = np.array_split(trainer.model.vector, range(BLOCK, len(vector), BLOCK))
                 yield pd.DataFrame({"block": range(len(blocks)), "weight": float(seen),
@@ -349,12 +360,13 @@ def score_texts(docs: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, vector
         words, frequent, by_count, vector = shared.value
         known, endings = {w: i for i, w in enumerate(words)}, Endings()
         model = Model(vector.copy(), end)
-        for batch in batches:
-            if not len(batch):
-                continue
-            texts = [tokens(t) for t in batch["text"]]
-            ranks = [np.array([known.get(w, -1) for w in words], dtype=np.int32) for words in texts]
-            inputs = [model_inputs(words, frequent, endings) for words in texts]
+        for batch in portions(batches):
+            ranks, inputs, unknown = [], [], []
+            for text in batch["text"]:  # only numbers are held, not the words of all texts
+                line = tokens(text)
+                ranks.append(np.array([known.get(w, -1) for w in line], dtype=np.int32))
+                inputs.append(model_inputs(line, frequent, endings))
+                unknown.append(Counter(line[j] for j in np.flatnonzero(ranks[-1] < 0).tolist()))
             flat, sizes, order = in_lanes(inputs)
             rank = np.concatenate([ranks[i] for i in order])
             base = np.where(rank >= 0, by_count[rank], 0)
@@ -365,9 +377,8 @@ def score_texts(docs: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, vector
             sums = [np.add.reduceat(x, first) for x in (scores, base, (rank >= 0).astype(np.int64))]
             rows = batch["_row"].to_numpy()
             out = {"_row": [], "word": [], "n": []}
-            for i in range(len(texts)):
-                rare = Counter(texts[i][j] for j in np.flatnonzero(ranks[i] < 0).tolist())
-                out["_row"] += [rows[i]] * len(rare)
+            for row, rare in zip(rows, unknown):
+                out["_row"] += [row] * len(rare)
                 out["word"] += rare
                 out["n"] += rare.values()
             yield pd.DataFrame(out).assign(doc_id=None, n_tokens=0, known=0, score=0.0, base=0.0)
