@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockflow.llm.texts import read_text_table
 
@@ -177,7 +178,7 @@ def main_text(page: str | None) -> str:
         scores[b.path] >= limit or b.path[-1] in HEADINGS or 2 * b.linked < len(b.text)))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _main_text(pages: pd.Series) -> pd.Series:
     return pages.map(main_text, na_action=None)
 

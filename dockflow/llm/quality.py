@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.texts import read_text_table
 
-BUCKETS = 65_536
+BUCKETS = 4_096
 # Lowest mean log-likelihood ratio (natural logarithm, per n-gram) of a kept document.
-THRESHOLD = -0.15
+THRESHOLD = -0.1
 # Trusted documents that the target multinomial is fitted on: those first by hash.
 TRUSTED_DOCUMENTS = 20_000
 MIN_WORDS = 20
