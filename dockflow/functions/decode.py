@@ -10,7 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole-number text: ASCII digits with an optional leading minus.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+# A text that begins and ends as a JSON object does, and one in which a second object may follow.
+OBJECT_TEXT = r"(?s)\A\s*\{.*\}\s*\z"
+NEXT_OBJECT = r"\}\s*,?\s*\{"
 
 
 def utf8_text(col: Column | str) -> Column:
@@ -18,6 +21,17 @@ def utf8_text(col: Column | str) -> Column:
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
+def json_object_text(text: Column) -> Column:
+    """The text if it is one JSON object and nothing else, or null.
+
+    Spark's JSON readers stop after the first value, so what follows it must be ruled
+    out here.  Whether a further object follows is only looked into where the text
+    could hold one: then the text, read as a list, must have one element.
+    """
+    one = ~text.rlike(NEXT_OBJECT) | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.when(text.rlike(OBJECT_TEXT) & one, text)
+
+
 def json_object_fields(text: Column, fields: list[str]) -> Column:
     """Parse a JSON object into a struct of string fields taken by exact name.
 
@@ -27,7 +41,7 @@ def json_object_fields(text: Column, fields: list[str]) -> Column:
     yields null.  Field names are matched case-sensitively.
     """
     ddl = ", ".join(f"`{name}` STRING" for name in fields)
-    return F.from_json(text, ddl)
+    return F.from_json(json_object_text(text), ddl, {"allowSingleQuotes": "false"})
 
 
 def strict_int(text: Column) -> Column:

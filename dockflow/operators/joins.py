@@ -12,11 +12,10 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The count is bounded (it stops after ``max_rows + 1`` rows), so the check
-    itself is cheap; beyond the bound the plain frame is returned and Spark
-    shuffles both sides of the join.
+    Rows are counted in every task and only the counts are gathered; beyond the
+    bound the plain frame is returned and Spark shuffles both sides of the join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -95,7 +95,7 @@ def count_jobs_by_skill(job_skills: DataFrame, skills: DataFrame) -> DataFrame:
 def job_count_by_skill_csv(spark: SparkSession, job_skills_csv: str, skills_csv: str) -> DataFrame:
     """The skill count over headed CSV extracts."""
     return count_jobs_by_skill(read_csv(spark, job_skills_csv, SCHEMAS["job_skills"]),
-                               read_csv(spark, skills_csv, SCHEMAS["skills"]))
+                               read_csv(spark, skills_csv, SCHEMAS["skills"], multiline=True))
 
 
 JOB_COUNT_BY_SKILL_SQL = """

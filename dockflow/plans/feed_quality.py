@@ -6,10 +6,10 @@ computed.  All of them read the raw snapshot feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions.decode import utf8_text
+from dockflow.functions.decode import json_object_text, utf8_text
 from dockflow.functions.timekeys import elapsed_seconds_exact, utc_hour_floor
 from dockflow.operators import snapshots as snap_ops
 from dockflow.plans import model
@@ -70,7 +70,7 @@ def count_format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     records = snap_ops.distinct_records(model.feed(spark, tables_dir).select(
         "msg_partition", "msg_offset", "msg_value"))
-    v = F.try_parse_json(utf8_text("msg_value"))
+    v = F.try_parse_json(json_object_text(utf8_text("msg_value")))
     with_v = records.select(v.alias("v"))
     field = F.expr("variant_get(v, '$.TOT_PRK_CNT')")
     field_type = F.expr("schema_of_variant(variant_get(v, '$.TOT_PRK_CNT'))")
@@ -200,3 +200,31 @@ SELECT date_trunc('hour', msg_ts AT TIME ZONE 'UTC') AS arrival_hour, count(*) A
        CAST(coalesce(sum(octet_length(msg_key)), 0) AS BIGINT) AS key_bytes,
        CAST(coalesce(sum(octet_length(msg_value)), 0) AS BIGINT) AS value_bytes
 FROM station_feed GROUP BY 1"""
+
+
+def feed_poll_latency_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, the median, tail and greatest delay between poll and broker arrival, to find slow pages.
+
+    Each station and poll counts once, by its first arrival.  Percentiles are values that
+    occurred, at rank ceil(p * n); counting equal delays first keeps the exact ranks cheap.
+    """
+    delay = (F.unix_micros("msg_ts") - F.unix_micros("crt_dttm") + 9 * 3600 * 1_000_000).alias("delay")
+    counted = model.readings(spark, tables_dir).select("stt_id", delay).groupBy("stt_id", "delay").agg(
+        F.count(F.lit(1)).alias("n"))
+    up_to = Window.partitionBy("stt_id").orderBy("delay")
+    ranked = counted.select("stt_id", "delay", "n", F.sum("n").over(up_to).alias("rank"),
+                            F.sum("n").over(Window.partitionBy("stt_id")).alias("readings"))
+
+    def at(percent: int) -> Column:
+        # rank >= ceil(p * n) exactly when 100 * rank >= percent * n, in whole numbers
+        return (F.min(F.when(100 * F.col("rank") >= percent * F.col("readings"), F.col("delay"))) / 1e6)
+
+    return ranked.groupBy("stt_id").agg(
+        F.max("readings").alias("readings"), at(50).alias("p50_delay_s"), at(99).alias("p99_delay_s"),
+        (F.max("delay") / 1e6).alias("max_delay_s"))
+
+
+FEED_POLL_LATENCY_BY_STATION_SQL = "WITH " + READINGS_SQL_CTES + """
+SELECT stt_id, count(*) AS readings, quantile_disc(d, 0.5) / 1e6 AS p50_delay_s,
+       quantile_disc(d, 0.99) / 1e6 AS p99_delay_s, max(d) / 1e6 AS max_delay_s
+FROM (SELECT stt_id, epoch_us(msg_ts) - epoch_us(crt_dttm) + 32400000000 AS d FROM readings) GROUP BY stt_id"""

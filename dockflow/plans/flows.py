@@ -35,11 +35,15 @@ STATION_FLOWS_SQL = FLOWS_SQL
 
 
 def write_flow_table(spark: SparkSession, flows: DataFrame, table: str, location: str) -> None:
-    """Create the external flow table if absent, append flows, register partitions."""
+    """Create the external flow table if absent, write flows, register partitions.
+
+    The hours that ``flows`` has are replaced, so a second run changes nothing.
+    """
     catalog.create_database(spark, table.split(".")[0])
     catalog.create_external_table(spark, table, FLOW_SCHEMA, location, PARTITION_COLUMNS)
-    catalog.partitioned_append(flows.select(*FLOW_COLUMNS), location, PARTITION_COLUMNS)
+    catalog.overwrite_partitions(flows.select(*FLOW_COLUMNS), location, PARTITION_COLUMNS)
     catalog.recover_partitions(spark, table)
+    spark.catalog.refreshTable(table)
 
 
 def new_flow_table(spark: SparkSession) -> tuple[str, str]:

@@ -1,10 +1,10 @@
 """Lake table maintenance: partition registration, backfill, daily statistics, ad-hoc SQL.
 
 The flow table is external Parquet partitioned by ``ymd`` and ``hh``.  The
-daily statistics job folds the newest day into ``station_hourly_stats``; it
-keeps a ledger of per-day partial sums (partitioned by ``ymd``, one day
-replaced per run) so that reruns never count a day twice and missed days are
-picked up on the next run.
+daily statistics job folds new and changed days into ``station_hourly_stats``.
+It keeps a ledger of per-day partial sums (partitioned by ``ymd``), so reruns
+never count a day twice, and missed or later amended days are picked up on the
+next run.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dockflow.functions.timekeys import utc_day
 from dockflow.operators import flows as flow_ops
 from dockflow.operators import segments as seg_ops
 from dockflow.operators.flows import FLOW_COLUMNS
-from dockflow.operators.stats import STAT_KEYS, STATS_SCHEMA, merge_additive
+from dockflow.operators.stats import STAT_KEYS, STATS_SCHEMA
 from dockflow.plans import model
 from dockflow.plans.flows import PARTITION_COLUMNS, new_flow_table, write_flow_table
 from dockflow.plans.model import READINGS_SQL_CTES
@@ -25,7 +25,7 @@ from dockflow.session import materialize, run_folder, run_suffix
 from dockflow.sinks import catalog
 
 PARTIALS_SCHEMA = ("stt_id STRING, hh STRING, day_type STRING, day_sum BIGINT, day_cnt BIGINT, "
-                   "day_rows BIGINT, ymd STRING")
+                   "day_version BIGINT, ymd STRING")
 
 
 def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
@@ -85,12 +85,13 @@ def flows_for_day(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
     return flow_ops.flows_from_segmented(segmented).where(F.col("ymd") == F.lit(day))
 
 
-def backfill_day(spark: SparkSession, tables_dir: str, table: str, location: str, day: str) -> None:
-    """Recompute one day and overwrite only that day's partitions of the flow table."""
-    catalog.overwrite_partitions(flows_for_day(spark, tables_dir, day).select(*FLOW_COLUMNS),
-                                 location, PARTITION_COLUMNS)
-    catalog.recover_partitions(spark, table)
-    spark.sql(f"REFRESH TABLE {table}")
+def backfill_day(spark: SparkSession, tables_dir: str, table: str, day: str) -> None:
+    """Recompute one day and replace that day's hours in the flow table; other days stay.
+
+    An hour that the recomputed day no longer has is cleared too.
+    """
+    catalog.replace_partition(materialize(flows_for_day(spark, tables_dir, day).select(*FLOW_COLUMNS)),
+                              table, "ymd", day, PARTITION_COLUMNS)
 
 
 def second_feed_day(spark: SparkSession, tables_dir: str) -> str | None:
@@ -107,84 +108,70 @@ def flow_partition_backfill(spark: SparkSession, tables_dir: str, day: str | Non
     write_flow_table(spark, model.flows(spark, tables_dir), table, location)
     target = day or second_feed_day(spark, tables_dir)
     if target is not None:
-        backfill_day(spark, tables_dir, table, location, target)
+        backfill_day(spark, tables_dir, table, target)
     return spark.table(table).select(*FLOW_COLUMNS)
 
 
+# --- audit ---
+
+def audit_flow_table(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Per day and hour, rows of a stored flow table against recomputed ones; repeats count.
+
+    Equal rows are counted on both sides and pair off, so a row written twice is one surplus row.
+    """
+    sides = (stored.select(*FLOW_COLUMNS, F.lit(1).alias("s"), F.lit(0).alias("r"))
+             .unionByName(recomputed.select(*FLOW_COLUMNS, F.lit(0).alias("s"), F.lit(1).alias("r"))))
+    rows = sides.groupBy(*FLOW_COLUMNS).agg(F.sum("s").alias("s"), F.sum("r").alias("r"))
+    return rows.groupBy("ymd", "hh").agg(
+        F.sum("s").alias("stored_rows"), F.sum("r").alias("recomputed_rows"),
+        F.sum(F.greatest(F.col("r") - F.col("s"), F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(F.col("s") - F.col("r"), F.lit(0))).alias("surplus_rows"))
+
+
 # --- daily statistics -------------------------------------------------------------------
 
-def _publish_leftover_staging(spark: SparkSession, stats_table: str) -> None:
-    """Finish a run that stopped between staging and publishing its statistics."""
-    db, name = stats_table.split(".")
-    prefix = f"_staging_{name}_"
-    leftovers = sorted(t.name for t in spark.catalog.listTables(db) if t.name.startswith(prefix))
-    if leftovers:
-        catalog.insert_overwrite(spark.table(f"{db}.{leftovers[-1]}"), stats_table)
-        for t in leftovers:
-            catalog.drop_table(spark, f"{db}.{t}")
+def day_versions(spark: SparkSession, flow_table: str) -> DataFrame:
+    """Each flow day with a hash of its files' names; writing to a day always changes it."""
+    return (spark.table(flow_table).select("ymd", F.col("_metadata.file_path").alias("file")).distinct()
+            .groupBy("ymd").agg(F.xxhash64(F.sort_array(F.collect_list("file"))).alias("day_version")))
 
 
 def fold_newest_day(spark: SparkSession, flow_table: str, stats_table: str, partials_table: str,
                     holidays: DataFrame) -> list[str]:
-    """Fold the flow table's newest day, and any day never loaded, into the statistics.
+    """Fold every flow day that is new or has changed since it was loaded into the statistics.
 
     1. Register new flow partitions; a failed repair fails the job.
-    2. The days to load are the newest day (it may have grown since the last
-       run) and every day absent from the ledger of per-day partials.
-    3. Only those days' partitions are read.  Their new partials, minus the
-       partials stored for them before, are added to the existing totals; no
-       other day is read.
-    4. The new totals go to a uniquely named staging table, the ledger days are
-       replaced, the statistics table is overwritten from staging and the
-       staging table is dropped.  A run that stops after staging is finished by
-       the next run before it does anything else.
-
-    Returns the days loaded.
+    2. The ledger of per-day partials holds the version of each day it was computed from.
+       The days to load are those whose version in the flow table is another one.
+    3. Only those days' partitions are read, and their days in the ledger replaced.
+    4. The totals, summed from the ledger, go to a uniquely named staging table; the
+       statistics table is overwritten from it and the staging table is dropped.
+
+    The totals depend on the ledger alone, so a run that stopped anywhere is mended by the
+    next one: a day is never counted twice and none is lost.  The ledger has one row per
+    day, station, hour and day type, however many readings there are.  Returns the days loaded.
     """
-    _publish_leftover_staging(spark, stats_table)
     catalog.recover_partitions(spark, flow_table)
-    flow_days = partition_values(spark, flow_table, "ymd")
-    if not flow_days:
-        return []
-    loaded = set(partition_values(spark, partials_table, "ymd"))
-    days = sorted({d for d in flow_days if d not in loaded} | {flow_days[-1]})
-
-    flows = spark.table(flow_table).where(F.col("ymd").isin(days))
-    new_partials = materialize(day_partials(flows, holidays).join(
-        flows.groupBy("ymd", "stt_id", "hh").agg(F.count(F.lit(1)).alias("day_rows")),
-        ["ymd", "stt_id", "hh"]))
-    old_partials = spark.table(partials_table).where(F.col("ymd").isin(days))
-
-    measures = ["sum_prk_cnt", "total_data_cnt", "flow_rows"]
-    added = new_partials.select(*STAT_KEYS, F.col("day_sum").alias("sum_prk_cnt"),
-                                F.col("day_cnt").alias("total_data_cnt"),
-                                F.col("day_rows").alias("flow_rows"))
-    removed = old_partials.select(*STAT_KEYS, (-F.col("day_sum")).alias("sum_prk_cnt"),
-                                  (-F.col("day_cnt")).alias("total_data_cnt"),
-                                  (-F.col("day_rows")).alias("flow_rows"))
-    # Every key carries the number of flow rows behind it, so a key whose rows all
-    # belonged to a replaced day disappears without rereading the other days.
-    merged = merge_additive(spark.table(stats_table), merge_additive(added, removed, STAT_KEYS, measures),
-                            STAT_KEYS, measures)
-    result = merged.where(F.col("flow_rows") > 0)
-
-    db, name = stats_table.split(".")
-    staging = f"{db}._staging_{name}_{run_suffix()}"
-    catalog.table_replace(result, staging)
-    catalog.replace_table_partitions(spark, new_partials, partials_table, ["ymd"])
-    catalog.insert_overwrite(spark.table(staging), stats_table)
-    catalog.drop_table(spark, staging)
-    return days
-
-
-# The statistics table also counts the flow rows behind each key.
-STATS_TABLE_SCHEMA = STATS_SCHEMA + ", flow_rows BIGINT"
+    spark.catalog.refreshTable(flow_table)
+    loaded = spark.table(partials_table).select("ymd", "day_version").distinct()
+    changed = day_versions(spark, flow_table).join(loaded, ["ymd", "day_version"], "left_anti")
+    days = {r["ymd"]: r["day_version"] for r in changed.collect()}
+    if days:
+        flows = spark.table(flow_table).where(F.col("ymd").isin(list(days)))
+        version = F.create_map(*[F.lit(x) for pair in days.items() for x in pair])[F.col("ymd")]
+        partials = materialize(day_partials(flows, holidays).withColumn("day_version", version))
+        catalog.replace_table_partitions(spark, partials, partials_table, ["ymd"])
+        spark.catalog.refreshTable(partials_table)
+    totals = spark.table(partials_table).groupBy(*STAT_KEYS).agg(
+        F.sum("day_sum").alias("sum_prk_cnt"), F.sum("day_cnt").alias("total_data_cnt"))
+    catalog.staged_overwrite(spark, totals, stats_table)
+    return sorted(days)
 
 
 def create_stats_tables(spark: SparkSession, stats_table: str, partials_table: str,
                         stats_location: str, partials_location: str) -> None:
     catalog.create_database(spark, stats_table.split(".")[0])
-    catalog.create_external_table(spark, stats_table, STATS_TABLE_SCHEMA, stats_location)
+    catalog.create_external_table(spark, stats_table, STATS_SCHEMA, stats_location)
     catalog.create_external_table(spark, partials_table, PARTIALS_SCHEMA, partials_location, ["ymd"])
 
 

@@ -164,7 +164,8 @@ def on_time_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flow_ops.flows_from_segmented(seg_ops.attach_segments(on_time, seg))
 
 
-ON_TIME_FLOWS_SQL = "WITH " + VALID_READINGS_SQL_CTES.replace("readings AS (", "all_readings AS (") + """,
+# The same views over the readings that are not late.
+ON_TIME_READINGS_SQL = "WITH " + VALID_READINGS_SQL_CTES.replace("readings AS (", "all_readings AS (") + """,
 readings AS (
   SELECT * EXCLUDE (newest_before) FROM (
     SELECT *, max(crt_dttm) OVER (PARTITION BY stt_id ORDER BY msg_ts, msg_partition, msg_offset
@@ -172,4 +173,6 @@ readings AS (
     FROM all_readings)
   WHERE newest_before IS NULL OR newest_before < crt_dttm
 ),
-""" + SEGMENT_FLOWS_SQL_CTES + "\nSELECT * FROM flows"
+""" + SEGMENT_FLOWS_SQL_CTES
+
+ON_TIME_FLOWS_SQL = ON_TIME_READINGS_SQL + "\nSELECT * FROM flows"

@@ -1,9 +1,8 @@
 """Session settings and the shared working folder.
 
 Jobs that write tables or cut lineage need a folder every executor can reach.
-The cluster names it in ``spark.checkpoint.dir``; when that is unset (a local
-session, a test), the warehouse folder is used instead, which is shared by
-definition on a cluster.
+The cluster names it in ``spark.checkpoint.dir``.  A local session may leave that
+unset and then uses a folder under its warehouse.
 """
 
 from __future__ import annotations
@@ -41,8 +40,8 @@ def _strip_scheme_slash(path: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset is a
-    folder under the warehouse chosen, and then it is also registered as the
+    Reads ``spark.checkpoint.dir`` from the session.  Only in a local session that
+    leaves it unset is a folder under the warehouse chosen, and then it is also registered as the
     checkpoint folder so that ``DataFrame.checkpoint()`` works.
     """
     sc = spark.sparkContext
@@ -50,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         current = _strip_scheme_slash(warehouse) + "/_dockflow_checkpoints"
     if not (sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None):

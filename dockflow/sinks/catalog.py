@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.session import run_suffix
 
@@ -102,6 +103,27 @@ def overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
 
 
+def replace_partition(df: DataFrame, table: str, column: str, value: str, by: list[str]) -> None:
+    """Replace everything under one value of the first partition column; all else stays untouched.
+
+    ``df`` must not read the table.  Sub-partitions that ``df`` no longer has are cleared.
+    """
+    if not re.fullmatch(r"[\w-]+", value):
+        raise ValueError(f"not a partition value: {value!r}")
+    spark, view = df.sparkSession, f"_replacement_{run_suffix()}"
+    rest = [c for c in by if c != column]
+    names = [c for c in spark.table(table).columns if c not in by] + rest
+    df.where(F.col(column) == value).select(*names).createOrReplaceTempView(view)
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {_check_name(table)} PARTITION ({', '.join([f"{column} = '{value}'", *rest])}) "
+                  f"SELECT * FROM {view}")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        spark.catalog.dropTempView(view)
+
+
 def table_append(df: DataFrame, table: str) -> None:
     """Append to a catalog table, matching columns by name."""
     target = df.sparkSession.table(table).columns

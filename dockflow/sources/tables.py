@@ -61,9 +61,9 @@ def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = Fals
     ``multiline`` allows quoted fields that span lines; it makes each file
     unsplittable, so it is opt-in.
     """
-    reader = spark.read.schema(schema).option("header", True)
+    reader = spark.read.schema(schema).option("header", True).option("escape", '"')
     if multiline:
-        reader = reader.option("multiLine", True).option("escape", '"')
+        reader = reader.option("multiLine", True)
     return reader.csv(path)
 
 

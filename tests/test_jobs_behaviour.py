@@ -6,6 +6,7 @@ import glob
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from dockflow.operators.flows import FLOW_COLUMNS, FLOW_SCHEMA
@@ -64,6 +65,54 @@ def test_daily_job_day_by_day_rerun_and_missed_days(spark, sf001, scratch_dir):
     assert _stats_rows(spark.table(stats_table)) == _stats_rows(stats.hourly_stats_from_flows(all_flows, holidays))
 
 
+def test_daily_job_mends_earlier_days_and_stopped_runs(spark, scratch_dir, monkeypatch):
+    """Rows added to an older day count once, and a run that stops at any step is made good by the next."""
+    flow_table, stats_table, partials = "mend.flows", "mend.stats", "mend.partials"
+    location = os.path.join(scratch_dir, "f")
+    catalog.create_database(spark, "mend")
+    catalog.create_external_table(spark, flow_table, FLOW_SCHEMA, location, PARTITION_COLUMNS)
+    lake.create_stats_tables(spark, stats_table, partials, os.path.join(scratch_dir, "s"), os.path.join(scratch_dir, "p"))
+    holidays = spark.createDataFrame([], "holiday_ymd STRING, holiday_name STRING")
+
+    def add(day, hour, count):
+        catalog.partitioned_append(spark.sql(f"""SELECT 'A' stt_id, 'n' stt_nm, 0 rent_cnt, 0 return_cnt, {count} lst_prk_cnt,
+            '0' stt_lttd, '0' stt_lgtd, timestamp'2025-09-01 00:00:00' crt_dttm, '{day}' ymd, '{hour}' hh"""),
+            location, PARTITION_COLUMNS)
+
+    def fold():
+        return lake.fold_newest_day(spark, flow_table, stats_table, partials, holidays)
+
+    add("20250901", "12", 5)
+    assert fold() == ["20250901"]
+    add("20250901", "20", 7)
+    add("20250902", "12", 1)
+    for step in ("replace_table_partitions", "staged_overwrite"):
+        with monkeypatch.context() as m:
+            m.setattr(catalog, step, lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+            with pytest.raises(RuntimeError, match="stopped"):
+                fold()
+    fold()
+    assert fold() == []
+    assert _stats_rows(spark.table(stats_table)) == [("A", "12", "WEEKDAY", 6, 2), ("A", "20", "WEEKDAY", 7, 1)]
+
+
+def test_flow_table_can_be_written_again_and_backfill_clears_lost_hours(spark, sf001, scratch_dir):
+    table, location = "again.flows", os.path.join(scratch_dir, "flows")
+    flows = model.flows(spark, sf001).checkpoint(eager=True)
+    write_flow_table(spark, flows, table, location)
+    write_flow_table(spark, flows, table, location)
+    assert spark.table(table).count() == flows.count()
+    day = lake.second_feed_day(spark, sf001)
+    stray = flows.where(F.col("ymd") == day).limit(1).withColumn("hh", F.lit("99"))
+    catalog.partitioned_append(stray.select(*FLOW_COLUMNS), location, PARTITION_COLUMNS)
+    catalog.recover_partitions(spark, table)
+    audit = {(r.ymd, r.hh): (r.missing_rows, r.surplus_rows) for r in lake.audit_flow_table(
+        spark.table(table), flows).collect()}
+    assert audit.pop((day, "99")) == (0, 1) and set(audit.values()) == {(0, 0)}
+    lake.backfill_day(spark, sf001, table, day)
+    assert spark_rows(spark.table(table).select(*FLOW_COLUMNS)) == spark_rows(flows.select(*FLOW_COLUMNS))
+
+
 def test_compaction_leaves_one_file_per_partition(spark, scratch_dir):
     folder = write_tables(spark, os.path.join(scratch_dir, "t"), golden_rows())
     flows_df = model.flows(spark, folder).select(*FLOW_COLUMNS)
@@ -89,7 +138,7 @@ def test_backfill_rewrites_only_its_day(spark, sf001, scratch_dir):
     untouched = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(location, "ymd=*", "hh=*", "*.parquet"))
                  if f"ymd={day}" not in p}
     before = spark_rows(spark.table(table))
-    lake.backfill_day(spark, sf001, table, location, day)
+    lake.backfill_day(spark, sf001, table, day)
     assert spark_rows(spark.table(table)) == before
     for path, mtime in untouched.items():
         assert os.path.getmtime(path) == mtime
