@@ -34,15 +34,19 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
-class BytePairCodec:
-    """Encoder and decoder built from the text of a tokenizer file."""
+def read_vocabulary(spec: dict) -> tuple[dict[str, int], dict[str, int], dict[int, int]]:
+    """Ids of the tokens, as bytes read as Latin-1, and of the special tokens; the letters' bytes."""
+    to_bytes = {ord(letter): byte for byte, letter in enumerate(byte_letters())}
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", []) if t["special"]}
+    return {t.translate(to_bytes): i for t, i in spec["model"]["vocab"].items() if t not in special}, special, to_bytes
+
+
+class Encoder:
+    """Encoder built from the text of a tokenizer file."""
 
     def __init__(self, source: str):
         spec = json.loads(source)
-        # Tokens are kept as bytes read as Latin-1, one character per byte.
-        to_bytes = {ord(letter): byte for byte, letter in enumerate(byte_letters())}
-        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", []) if t["special"]}
-        self.ids = {t.translate(to_bytes): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
+        self.ids, self.special, to_bytes = read_vocabulary(spec)
         merges = [[part.translate(to_bytes) for part in (m.split(" ") if isinstance(m, str) else m)]
                   for m in spec["model"]["merges"]]
         self.merge_rank = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(merges)}
@@ -52,9 +56,8 @@ class BytePairCodec:
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(
             self.special, key=len, reverse=True)))) if self.special else None
         self._build_automaton()
-        self._build_offsets()
         self.packed = [i.to_bytes(4, "little") for i in range(len(self.length))]
-        self.pair_memory: dict[tuple[int, int], bool] = {}
+        self.pair_memory: dict[int, bool] = {}
         self.piece_memory: dict[str, bytes] = {}
 
     def _build_automaton(self) -> None:
@@ -73,13 +76,6 @@ class BytePairCodec:
             self.shorter[i] = next((made[token[:end]] for end in range(len(token) - 1, 0, -1) if token[:end] in made), -1)
         self.automaton.make_automaton()
 
-    def _build_offsets(self) -> None:
-        """One buffer with every token's bytes, and where each token begins in it."""
-        content = {i: t.encode("latin-1") for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
-        content = [content.get(i, b"") for i in range(max(content) + 1)]
-        self.buffer = np.frombuffer(b"".join(content), dtype=np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(c) for c in content])]).astype(np.int64)
-
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging leaves these two tokens side by side.
 
@@ -101,7 +97,7 @@ class BytePairCodec:
                 a, limit = part_a[1], rank_a
             else:
                 b, limit = part_b[0], rank_b + 1
-        self.pair_memory[left, right] = result
+        self.pair_memory[left << 32 | right] = result
         return result
 
     def encode_piece(self, piece: str) -> list[int]:
@@ -117,10 +113,9 @@ class BytePairCodec:
             end = at + length[token]
             fits = end not in blocked
             if fits and out:
-                pair = (out[-1], token)
-                fits = known.get(pair)
+                fits = known.get(out[-1] << 32 | token)
                 if fits is None:
-                    fits = self.compatible(*pair)
+                    fits = self.compatible(out[-1], token)
             if fits:
                 out.append(token)
                 at = end
@@ -158,6 +153,18 @@ class BytePairCodec:
             out.append(ids)
         return b"".join(out)
 
+
+class Decoder:
+    """Decoder built from the text of a tokenizer file."""
+
+    def __init__(self, source: str):
+        """One buffer with every token's bytes, and where each token begins in it."""
+        ids, special, _ = read_vocabulary(json.loads(source))
+        content = {i: t.encode("latin-1") for t, i in ids.items()} | {i: t.encode() for t, i in special.items()}
+        content = [content.get(i, b"") for i in range(max(content) + 1)]
+        self.buffer = np.frombuffer(b"".join(content), dtype=np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum([len(c) for c in content])]).astype(np.int64)
+
     def decode(self, packed: bytes) -> str:
         """The text of packed token ids; bytes that are no valid UTF-8 become replacement characters."""
         ids = np.frombuffer(packed, dtype="<u4")
@@ -178,14 +185,14 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
         return f.read()
 
 
-def shared_codec(spark: SparkSession, path: str):
-    """A function for use in tasks that returns the codec, built once per task."""
+def built_in_task(spark: SparkSession, path: str, kind: type):
+    """A function for use in tasks that returns an encoder or decoder, built once per task."""
     source = spark.sparkContext.broadcast(read_tokenizer(spark, path))
-    built: list[BytePairCodec] = []
+    built: list = []
 
-    def codec() -> BytePairCodec:
+    def codec():
         if not built:
-            built.append(BytePairCodec(source.value))
+            built.append(kind(source.value))
         return built[0]
 
     return codec
@@ -196,7 +203,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
 
     Special tokens' strings become their own ids.  A null text counts as empty.
     """
-    codec = shared_codec(docs.sparkSession, tokenizer)
+    codec = built_in_task(docs.sparkSession, tokenizer, Encoder)
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
@@ -207,7 +214,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
 
 def decode_texts(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add ``text``: the text of packed token ids, special tokens included; null counts as no ids."""
-    codec = shared_codec(docs.sparkSession, tokenizer)
+    codec = built_in_task(docs.sparkSession, tokenizer, Decoder)
 
     @F.pandas_udf("string")
     def decode(packed: pd.Series) -> pd.Series:

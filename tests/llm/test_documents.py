@@ -34,7 +34,8 @@ def test_quality_measures_equal_brute_force(spark, odd_docs, odd_texts):
 
 
 def test_junk_unlike_trusted_text_is_rejected(spark):
-    rows = [(i, prose(i)) for i in range(80)] + [(100 + i, prose(i).upper().replace(" ", "!! ")) for i in range(20)]
+    text = lambda i: " ".join(random.Random(i).choices(prose(0, 60).split(), k=300))
+    rows = [(i, text(i)) for i in range(80)] + [(100 + i, text(i).upper().replace(" ", "!! ")) for i in range(20)]
     labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 80, 2)], "doc_id long, quality int, toxic int")
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in quality.keep_good_documents(docs, labels).collect()) == list(range(80))
