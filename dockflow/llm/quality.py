@@ -134,12 +134,14 @@ def measure_quality(docs: DataFrame, ratios: list[float], text: str = "text", qu
             repeated_words(hashes).cast("long").alias("n_repeat_words"),
             (total(hashes) + total(joined_hashes(hashes, 1))).alias("log_ratio")))
 
-    measured = docs.withColumn(quality, let(words_of(F.col(text)), measures))
-    q = F.col(quality)
-    failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
-    mean = q["log_ratio"] / F.greatest(2 * q["n_words"] - 1, F.lit(1))
-    return measured.withColumn(quality, q.withField("log_ratio", mean).withField("base_failed", failed)
-                               .withField("kept", ~failed & (mean >= threshold)))
+    def judged(q: Column) -> Column:
+        failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
+        return let(q["log_ratio"] / F.greatest(2 * q["n_words"] - 1, F.lit(1)), lambda mean: (
+            q.withField("log_ratio", mean).withField("base_failed", failed)
+            .withField("kept", ~failed & (mean >= threshold))))
+
+    # One expression, so that a filter on the verdict, which moves into the scan, measures each text once.
+    return docs.withColumn(quality, let(let(words_of(F.col(text)), measures), judged))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
