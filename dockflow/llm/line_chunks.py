@@ -64,11 +64,13 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         "first", "size", "hash", (owner == F.col("least")).alias("keep")))).alias("_chunks")))
 
 
-def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                             most_removed: float = 1.0) -> DataFrame:
     """Replace ``text`` by what is left without repeated chunks, and add ``n_removed``, the characters removed.
 
     A chunk stays in the document with the smallest id.  Null and empty texts, and rows
-    without an id, stay as they are.
+    without an id, stay as they are.  Documents that lose more than the share
+    ``most_removed`` of their characters are left out.
     """
     rest = [c for c in docs.columns if c not in (text, doc_id)]
     keyed = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")).alias("_doc"),
@@ -90,11 +92,15 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
             F.when(k == 0, F.lit(1)).otherwise(F.get(b, k - 1)["first"] + F.get(b, k - 1)["size"]),
             lambda start: chunk_text(lines, start, cut["first"] - start))), ""))
 
-    left = F.when(F.col("_cuts").isNull(), F.col("_text")).otherwise(let(lines_of(F.col("_text")), remaining))
+    # One expression, so that the filter, which moves below the selection, rebuilds a text once.
+    size = F.coalesce(F.length("_text"), F.lit(0))
+    left = F.when(F.col("_cuts").isNull(), F.struct(F.col("_text").alias("text"), F.lit(0).alias("removed"))).otherwise(
+        let(let(lines_of(F.col("_text")), remaining), lambda t: F.struct(t.alias("text"), (size - F.length(t)).alias("removed"))))
     return (keyed.join(cuts.hint("shuffle_hash"), "_doc", "left").withColumn("_left", left)
-            .select(F.col("_doc")["id"].alias(doc_id), F.col("_left").alias(text),
+            .where(F.col("_left")["removed"] <= most_removed * size)
+            .select(F.col("_doc")["id"].alias(doc_id), F.col("_left")["text"].alias(text),
                     *[F.col("_rest")[c].alias(c) for c in rest],
-                    F.coalesce(F.length("_text") - F.length("_left"), F.lit(0)).cast("long").alias("n_removed")))
+                    F.col("_left")["removed"].cast("long").alias("n_removed")))
 
 
 def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -102,9 +108,7 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "d
 
     A copy of an earlier document is left with scraps between its chunks, which are of no use.
     """
-    cleaned = remove_repeated_passages(docs, text, doc_id)
-    size = F.length(text)
-    return cleaned.where((F.col("n_removed") == 0) | (size >= MIN_LEFT * (size + F.col("n_removed")))).select(*docs.columns)
+    return remove_repeated_passages(docs, text, doc_id, most_removed=1 - MIN_LEFT).select(*docs.columns)
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
