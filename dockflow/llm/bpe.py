@@ -23,7 +23,7 @@ from dockflow.llm.texts import read_text_table
 
 # The vocabulary's split pattern: contractions, words, numbers, symbols, white space.
 PIECES = regex.compile(r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Encoded pieces remembered by a task; beyond this many the memory starts anew.
+# Encoded pieces, and compared pairs of tokens, that a worker remembers; beyond this many the memory starts anew.
 MEMORY_PIECES = 500_000
 
 
@@ -97,6 +97,8 @@ class Encoder:
                 a, limit = part_a[1], rank_a
             else:
                 b, limit = part_b[0], rank_b + 1
+        if len(self.pair_memory) >= MEMORY_PIECES:
+            self.pair_memory.clear()
         self.pair_memory[left << 32 | right] = result
         return result
 
@@ -140,19 +142,24 @@ class Encoder:
         return b"".join([*out, self._encode_ordinary(text[done:] if done else text)])
 
     def _encode_ordinary(self, text: str) -> bytes:
-        memory, out = self.piece_memory, []
-        for piece in PIECES.findall(text):
-            ids = memory.get(piece)
-            if ids is None:
-                as_bytes = piece.encode("utf-8").decode("latin-1")
-                ids = b"".join([self.packed[i] for i in self.encode_piece(as_bytes)])
-                if len(memory) >= MEMORY_PIECES:
-                    memory.clear()
-                if len(piece) <= 64:
-                    memory[piece] = ids
-            out.append(ids)
+        pieces = PIECES.findall(text)
+        out = list(map(self.piece_memory.get, pieces))
+        if None in out:
+            out = [ids if ids is not None else self._encode_new(piece) for piece, ids in zip(pieces, out)]
         return b"".join(out)
 
+    def _encode_new(self, piece: str) -> bytes:
+        """Packed ids of a piece, remembered unless it is long."""
+        ids = self.piece_memory.get(piece)
+        if ids is None:
+            as_bytes = piece.encode("utf-8").decode("latin-1")
+            ids = b"".join([self.packed[i] for i in self.encode_piece(as_bytes)])
+            if len(self.piece_memory) >= MEMORY_PIECES:
+                self.piece_memory.clear()
+            if len(piece) <= 64:
+                self.piece_memory[piece] = ids
+        return ids
+
 
 class Decoder:
     """Decoder built from the text of a tokenizer file."""
@@ -185,15 +192,19 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
         return f.read()
 
 
-def built_in_task(spark: SparkSession, path: str, kind: type):
-    """A function for use in tasks that returns an encoder or decoder, built once per task."""
-    source = spark.sparkContext.broadcast(read_tokenizer(spark, path))
-    built: list = []
+def built_in_worker(spark: SparkSession, path: str, kind: type):
+    """A function for use in tasks that returns an encoder or decoder, built once per Python worker.
+
+    A worker holds a broadcast value for all its tasks, so what is built is kept beside
+    the file's text there.
+    """
+    shared = spark.sparkContext.broadcast({"source": read_tokenizer(spark, path)})
 
     def codec():
-        if not built:
-            built.append(kind(source.value))
-        return built[0]
+        held = shared.value
+        if "codec" not in held:
+            held["codec"] = kind(held["source"])
+        return held["codec"]
 
     return codec
 
@@ -203,7 +214,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
 
     Special tokens' strings become their own ids.  A null text counts as empty.
     """
-    codec = built_in_task(docs.sparkSession, tokenizer, Encoder)
+    codec = built_in_worker(docs.sparkSession, tokenizer, Encoder)
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
@@ -214,7 +225,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
 
 def decode_texts(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add ``text``: the text of packed token ids, special tokens included; null counts as no ids."""
-    codec = built_in_task(docs.sparkSession, tokenizer, Decoder)
+    codec = built_in_worker(docs.sparkSession, tokenizer, Decoder)
 
     @F.pandas_udf("string")
     def decode(packed: pd.Series) -> pd.Series:
