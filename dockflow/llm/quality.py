@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.texts import read_text_table
 
-BUCKETS = 4_096
+BUCKETS = 65_536
 # Lowest mean log-likelihood ratio (natural logarithm, per n-gram) of a kept document.
-THRESHOLD = -0.1
+THRESHOLD = -0.15
 # Trusted documents that the target multinomial is fitted on: those first by hash.
 TRUSTED_DOCUMENTS = 20_000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # Repetition is looked for in windows of eight words: three times two halves.
 DOUBLINGS = 3
-SMOOTHING = 1.0
+# Counts added to the trusted side for each bucket in use, shared out like the raw corpus.
+SMOOTHING = 4.0
 
 SPACE = " \t\n\x0b\x0c\r"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -86,7 +87,11 @@ def bucket_of(gram: Column, buckets: int) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, text: str = "text", buckets: int = BUCKETS) -> list[float]:
-    """Log-likelihood ratio of each bucket, trusted documents over all, with add-one smoothing.
+    """Log-likelihood ratio of each bucket, trusted documents over all.
+
+    The trusted counts are smoothed towards the raw distribution.  An n-gram that is rare
+    in the whole corpus therefore says little, and clean documents pass in small corpora
+    too.  Unused buckets have ratio 0.
 
     ``trusted_ids`` has the ``doc_id`` of a bounded number of documents.  Counts are
     summed in each task before the shuffle, and the result has ``buckets`` entries
@@ -97,11 +102,12 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, text: str = "text", buck
     counted = (marked.select(F.explode(gram_hashes(words_of(F.col(text)))).alias("gram"), "_trusted")
                .groupBy(bucket_of(F.col("gram"), buckets).alias("bucket"))
                .agg(F.count("_trusted").alias("trusted"), F.count(F.lit(1)).alias("raw")).collect())
-    seen = {r["bucket"]: r for r in counted}
-    total = {k: sum(r[k] for r in counted) + SMOOTHING * buckets for k in ("trusted", "raw")}
-    unseen = {"trusted": 0, "raw": 0}
-    return [log((seen.get(b, unseen)["trusted"] + SMOOTHING) / total["trusted"])
-            - log((seen.get(b, unseen)["raw"] + SMOOTHING) / total["raw"]) for b in range(buckets)]
+    trusted, raw = (sum(r[k] for r in counted) for k in ("trusted", "raw"))
+    added = SMOOTHING * len(counted)
+    ratios = [0.0] * buckets
+    for r in counted:
+        ratios[r["bucket"]] = log((r["trusted"] * raw / r["raw"] + added) / (trusted + added))
+    return ratios
 
 
 def trusted_documents(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:

@@ -42,6 +42,21 @@ def test_junk_unlike_trusted_text_is_rejected(spark):
     assert quality.keep_good_documents(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_junk_of_the_same_words_is_rejected_in_a_varied_corpus(spark):
+    """Documents that differ from the rest only in their word pairs; all are made up."""
+    def text(seed, step):
+        r, at, words = random.Random(seed), seed, []
+        for _ in range(200):
+            at = (at * step + r.randrange(8)) % 1009
+            words.append(f"w{at}")
+        return " ".join(words)
+
+    rows = [(i, text(i, 7)) for i in range(600)] + [(1000 + i, text(i, 11)) for i in range(40)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 600, 2)], "doc_id long, quality int, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in quality.keep_good_documents(docs, labels).collect()) == list(range(600))
+
+
 def test_shared_passages_stay_in_their_first_document_only(spark, odd_docs, no_docs):
     passage = prose(77, 90)
     rows = [(i, f"{prose(i)} {passage} {prose(500 + i)}") for i in range(30)] + [(50 + i, prose(900 + i)) for i in range(10)]
