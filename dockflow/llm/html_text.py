@@ -3,9 +3,10 @@
 A page's text blocks are grouped by their path of tags from the root.  Each path has a
 ratio of text length and one of punctuation marks to its number of blocks: article
 paragraphs are long and punctuated, menus and labels are not.  The two are fused, smoothed
-over neighbouring blocks, and paths over a threshold are content.  The page region that
-holds most of this content gives the text, so that its headings and short lines stay.
-Elements that are never content, by tag, role or class, are left out from the start.
+over neighbouring blocks, and paths over a threshold are content.  The article or main
+element gives the text, or else all page regions with content, so that their headings and
+short lines stay.  Elements that are no content by tag, role or class are left out, except
+those that turn out to hold the article: a wrapper's class may name what stands beside it.
 """
 
 from __future__ import annotations
@@ -49,6 +50,10 @@ NEVER_NAMES = frozenset("""ad ads advert advertisement advertising sponsor spons
     menu breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent gdpr notice popup modal overlay newsletter
     subscribe subscription signup login share sharing social related recommended recommendations comment comments discussion
     disqus replies respond pagination pager toolbar widget""".split())
+COMMENT_NAMES = frozenset("comment comments discussion disqus replies respond".split())
+# Share of a page's text outside links above which an element is content whatever its class or role says.
+# Comments are often longer than the article, and navigation by tag or role is never content by its length.
+MOST, NEARLY_ALL, NEVER = 0.5, 0.9, 1.0
 REGIONS = frozenset("article main section div body td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 THRESHOLD = 0.1  # of the page's mean path score, weighted by text
@@ -59,38 +64,45 @@ class Block:
     path: tuple[str, ...]
     text: str
     linked: int  # characters inside links
+    doubts: tuple[tuple[int, int, float], ...]  # elements around it that look like no content: depth, number, share
 
 
-def never_content(tag: str, attributes: str, inside_article: bool) -> bool:
-    """Whether an element's tag, role, class or style says that it holds no article text."""
-    if tag in NEVER_CONTENT or tag == "header" and not inside_article:
-        return True
+def share_needed(tag: str, attributes: str, inside_article: bool) -> float:
+    """Share of the page's text that an element must exceed to be content; 0 if nothing speaks against it."""
+    needed = 0.0
+    if tag in ("form", "fieldset"):
+        needed = MOST
+    elif tag in NEVER_CONTENT or tag == "header" and not inside_article:
+        return NEVER
     for m in ATTRIBUTE.finditer(attributes):
         name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
+            return NEVER
         if name == "style" and "display:none" in value.replace(" ", "").lower():
-            return True
+            return NEVER
         if name == "role" and value.lower() in NEVER_ROLES:
-            return True
-        if name in ("class", "id") and tag not in ("html", "body", "article", "main") and any(
-                part.lower() in NEVER_NAMES for part in NAME_PART.findall(value)):
-            return True
-    return False
+            needed = max(needed, MOST if value.lower() == "form" else NEVER)
+        if name in ("class", "id") and tag not in ("html", "body", "article", "main"):
+            parts = {part.lower() for part in NAME_PART.findall(value)}
+            if parts & NEVER_NAMES:
+                needed = max(needed, NEARLY_ALL if parts & COMMENT_NAMES else MOST)
+    return needed
 
 
 def text_blocks(page: str) -> list[Block]:
-    """Blocks of text in page order, without those that are never content."""
+    """Blocks of text in page order, each with the elements around it that look like no content."""
     blocks: list[Block] = []
     path: list[str] = []
-    dropped: int | None = None  # depth of the outermost element that is never content
+    dropped: int | None = None  # depth of an open button
+    doubts: list[tuple[int, int, float]] = []
+    doubted = 0
     parts: list[str] = []
     linked = in_link = 0
 
     def flush() -> None:
         nonlocal linked
         if parts and (text := SPACE.sub(" ", html.unescape("".join(parts))).strip()):
-            blocks.append(Block(tuple(path), text, linked))
+            blocks.append(Block(tuple(path), text, linked, tuple(doubts)))
         parts.clear()
         linked = 0
 
@@ -125,9 +137,12 @@ def text_blocks(page: str) -> list[Block]:
                 path.pop()
         if dropped is not None and len(path) <= dropped:
             dropped = None
+        while doubts and len(path) <= doubts[-1][0]:
+            doubts.pop()
         if not m[2] and tag not in EMPTY:
-            if dropped is None and never_content(tag, m[4], "article" in path or "main" in path):
-                dropped = len(path)
+            if needed := share_needed(tag, m[4], "article" in path or "main" in path):
+                doubted += 1
+                doubts.append((len(path), doubted, needed))
             path.append(tag)
     flush()
     return blocks
@@ -150,6 +165,27 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     return out
 
 
+def without_doubtful(blocks: list[Block]) -> list[Block]:
+    """The blocks outside elements that look like no content, unless those hold the article or most of the text."""
+    if not any(b.doubts for b in blocks):
+        return blocks
+    around: dict[tuple, int] = defaultdict(int)  # text of articles, by the doubtful elements around them
+    held: dict[tuple, int] = defaultdict(int)
+    total = 0
+    for b in blocks:
+        size = len(b.text) - b.linked
+        total += size
+        for doubt in b.doubts:
+            held[doubt] += size
+        article = min((b.path.index(tag) for tag in ("article", "main") if tag in b.path), default=None)
+        if article is not None and all(depth < article for depth, _, _ in b.doubts):
+            around[b.doubts] += size
+    content = {doubt for doubt, size in held.items() if size > doubt[2] * total}
+    if around:  # an article inside comments or the like has more such elements around it than the page's own
+        content.update(min(around, key=lambda doubts: (len(doubts), -around[doubts])))
+    return [b for b in blocks if content.issuperset(b.doubts)]
+
+
 def region(path: tuple[str, ...]) -> tuple[str, ...]:
     """The part of a path down to the article or main element, or else to the innermost region."""
     for tag in ("article", "main"):
@@ -161,7 +197,7 @@ def region(path: tuple[str, ...]) -> tuple[str, ...]:
 
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by blank lines; empty if the page has none."""
-    blocks = text_blocks(page or "")
+    blocks = without_doubtful(text_blocks(page or ""))
     if not blocks:
         return ""
     scores = path_scores(blocks)
@@ -174,7 +210,8 @@ def main_text(page: str | None) -> str:
     if not content:
         return ""
     best = max(content, key=content.get)
-    return "\n\n".join(b.text for b in blocks if b.path[:len(best)] == best and (
+    regions = {best} if {"article", "main"} & set(best) else set(content)
+    return "\n\n".join(b.text for b in blocks if (b.path[:len(best)] == best or region(b.path) in regions) and (
         scores[b.path] >= limit or b.path[-1] in HEADINGS or 2 * b.linked < len(b.text)))
 
 

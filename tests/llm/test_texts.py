@@ -25,6 +25,16 @@ def test_article_without_its_surroundings():
     assert html_text.main_text("plain <b>text</b>, no tags") == "plain text, no tags"
 
 
+def test_wrappers_named_after_their_sidebar_keep_the_article():
+    text, lead, thread = prose(1), prose(2), prose(3, 400)
+    aside = "<div class=sidebar><p>Side text, short.</p></div><div class=comments><article><p>" + thread + "</p></article></div>"
+    for start, end in (('<div class="page with-sidebar">', "</div>"), ('<form id="aspnetForm">', "</form>")):
+        assert html_text.main_text(f"<body>{start}<article><p>{text}</p></article>{aside}{end}</body>") == text
+        assert html_text.main_text(f"<body>{start}<div><p>{text}</p></div><nav>Home</nav>{end}<footer>c</footer></body>") == text
+    page = f"<body><div><p>{lead}</p><section><p>{text}</p><p>{thread}</p></section></div><div class=comments><p>{thread}</p></div></body>"
+    assert html_text.main_text(page) == f"{lead}\n\n{text}\n\n{thread}"
+
+
 def test_preference_pairs_share_their_prompt_once(spark):
     turn = lambda role, text: {"role": role, "text": text}  # made-up chat turns
     start = [turn("user", "hi"), turn("assistant", "hello")]
