@@ -211,9 +211,21 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
 
 
 def keep_one_of_each_group(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The documents with the smallest id of their near-duplicate group, unchanged."""
-    kept = near_duplicate_groups(docs, text, doc_id).where("doc_id = component_id").select(F.col("doc_id").alias(doc_id))
-    return docs.join(kept.distinct(), doc_id, "left_semi")
+    """One document of each near-duplicate group, unchanged: the one with the smallest id.
+
+    Documents without an id come after all others, so one stays only if its group has no
+    document with an id.  Different texts under one id are separate documents.  Of rows
+    that repeat both id and text, one stays.
+    """
+    keyed = docs.withColumn("_key", F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"),
+                                             F.xxhash64(text).alias("text")))
+    kept = materialize(near_duplicate_groups(keyed, text, "_key").where("doc_id = component_id")
+                       .groupBy(F.col("doc_id").alias("_key")).count())
+    once = keyed.join(kept.where("count = 1"), "_key", "left_semi").select(*docs.columns)
+    repeated = kept.where("count > 1")
+    if repeated.isEmpty():
+        return once
+    return once.union(keyed.join(repeated, "_key", "left_semi").dropDuplicates([doc_id, text]).select(*docs.columns))
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

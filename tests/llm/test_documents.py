@@ -85,6 +85,14 @@ def test_fingerprints_and_odd_groups(odd_docs, odd_texts, no_docs):
     assert simhash.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_one_of_each_group_stays_with_missing_and_repeated_ids(spark):
+    rows = [(None, prose(1)), (None, prose(2)), (None, prose(2)), (3, prose(3)), (3, prose(3)), (3, prose(4)),
+            (5, prose(4)), (6, prose(5)), (None, prose(5)), (7, prose(3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id, r.text) for r in simhash.keep_one_of_each_group(docs).collect()), key=str)
+    assert got == sorted([(None, prose(1)), (None, prose(2)), (3, prose(3)), (3, prose(4)), (6, prose(5))], key=str)
+
+
 def test_links_join_everything_within_reach(spark, monkeypatch):
     """Chains, clusters and full anchors give the components of all pairs."""
     r = random.Random(3)
