@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm.quality import let
+from dockflow.llm.quality import let, words_of
 from dockflow.llm.texts import read_text_table
 from dockflow.session import materialize
 
@@ -21,8 +21,9 @@ from dockflow.session import materialize
 LINE_ENDS = r"(?<=\n)|(?<=[.!?,;:] )"
 MIN_LINES = 2
 MIN_CHARS = 40
-# Share of a document's characters that must be left for the document to be worth keeping.
+# A document is worth keeping if this share of its characters is left, or a run of this many words between cuts.
 MIN_LEFT = 0.5
+MIN_RUN_WORDS = 50
 
 
 def lines_of(text: Column) -> Column:
@@ -70,7 +71,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
 
     A chunk stays in the document with the smallest id.  Null and empty texts, and rows
     without an id, stay as they are.  Documents that lose more than the share
-    ``most_removed`` of their characters are left out.
+    ``most_removed`` of their characters are left out, unless ``MIN_RUN_WORDS`` words in a
+    row remain somewhere.
     """
     rest = [c for c in docs.columns if c not in (text, doc_id)]
     keyed = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")).alias("_doc"),
@@ -88,25 +90,34 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
 
     def remaining(lines: Column) -> Column:
         bounds = F.concat(F.col("_cuts"), F.array(F.struct((F.size(lines) + 1).alias("first"), F.lit(0).alias("size"))))
-        return let(bounds, lambda b: F.array_join(F.transform(b, lambda cut, k: let(
+        return let(bounds, lambda b: F.transform(b, lambda cut, k: let(
             F.when(k == 0, F.lit(1)).otherwise(F.get(b, k - 1)["first"] + F.get(b, k - 1)["size"]),
-            lambda start: chunk_text(lines, start, cut["first"] - start))), ""))
+            lambda start: chunk_text(lines, start, cut["first"] - start))))
+
+    def judged(runs: Column) -> Column:
+        def result(t: Column) -> Column:
+            removed = size - F.length(t)
+            return F.struct(t.alias("text"), removed.alias("removed"), ((removed <= most_removed * size) | F.exists(
+                runs, lambda run: F.size(words_of(run)) >= MIN_RUN_WORDS)).alias("kept"))
+        return let(F.array_join(runs, ""), result)
 
     # One expression, so that the filter, which moves below the selection, rebuilds a text once.
     size = F.coalesce(F.length("_text"), F.lit(0))
-    left = F.when(F.col("_cuts").isNull(), F.struct(F.col("_text").alias("text"), F.lit(0).alias("removed"))).otherwise(
-        let(let(lines_of(F.col("_text")), remaining), lambda t: F.struct(t.alias("text"), (size - F.length(t)).alias("removed"))))
+    left = F.when(F.col("_cuts").isNull(), F.struct(
+        F.col("_text").alias("text"), F.lit(0).alias("removed"), F.lit(True).alias("kept"))).otherwise(
+        let(let(lines_of(F.col("_text")), remaining), judged))
     return (keyed.join(cuts.hint("shuffle_hash"), "_doc", "left").withColumn("_left", left)
-            .where(F.col("_left")["removed"] <= most_removed * size)
+            .where(F.col("_left")["kept"])
             .select(F.col("_doc")["id"].alias(doc_id), F.col("_left")["text"].alias(text),
                     *[F.col("_rest")[c].alias(c) for c in rest],
                     F.col("_left")["removed"].cast("long").alias("n_removed")))
 
 
 def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Documents without repeated passages; those that consisted mostly of them go.
+    """Documents without repeated passages; those of which only scraps are left go.
 
     A copy of an earlier document is left with scraps between its chunks, which are of no use.
+    A document that quotes much but has a passage of its own keeps all that is left.
     """
     return remove_repeated_passages(docs, text, doc_id, most_removed=1 - MIN_LEFT).select(*docs.columns)
 

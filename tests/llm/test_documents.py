@@ -71,6 +71,14 @@ def test_shared_passages_stay_in_their_first_document_only(spark, odd_docs, no_d
     assert line_chunks.drop_repeated_passages(no_docs).count() == 0
 
 
+def test_documents_that_quote_much_keep_their_own_passages(spark):
+    quoted, own = prose(70, 4000), prose(71, 100)
+    rows = [(1, quoted), (2, f"{own} {quoted}"), (3, quoted + " ok.")]
+    out = {r.doc_id: r.text for r in line_chunks.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sorted(out) == [1, 2] and out[1] == quoted
+    assert out[2].startswith(own[:-20]) and 2 * len(out[2]) < len(rows[1][1])  # more than half was quoted
+
+
 def fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
