@@ -1,8 +1,9 @@
 """Removal of passages that repeat across documents, by content-defined chunks of lines.
 
 A text is a sequence of lines, with long lines broken after sentences and clauses.
-Chunks begin where a rolling hash over the lines falls.  Such boundaries depend only on
-the lines around them, so a passage yields the same chunks wherever it stands.  A chunk
+A chunk runs from one line where the lines' hashes turn, from rising to falling or back, to
+the next, so any two neighbouring lines share a chunk.  Such boundaries depend only on the
+lines around them, so a passage yields the same chunks wherever it stands.  A chunk
 of several lines that occurs more than once in the corpus keeps its first occurrence; the
 others are removed after their bytes were compared with it.  Everything runs as built-in
 Spark functions.
@@ -19,7 +20,6 @@ from dockflow.session import materialize
 
 # A line ends after a line break, or after a mark and the space behind it.
 LINE_ENDS = r"(?<=\n)|(?<=[.!?,;:] )"
-MIN_LINES = 2
 MIN_CHARS = 40
 # A document is worth keeping if this share of its characters is left, or a run of this many words between cuts.
 MIN_LEFT = 0.5
@@ -36,18 +36,23 @@ def chunk_text(lines: Column, first: Column, size: Column) -> Column:
 
 
 def chunks_of(text: Column) -> Column:
-    """Chunks of several lines: position of the first line, number of lines, 64-bit hash of the text."""
-    def cut(lines: Column) -> Column:
-        return let(F.transform(lines, lambda line: F.xxhash64(F.rtrim(line))), lambda hashes: let(
-            F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: (i == 1) | (F.get(hashes, i - 1) < F.get(hashes, i - 2))),
-            lambda starts: F.filter(
-                F.transform(starts, lambda first, k: let(
-                    F.coalesce(F.get(starts, k + 1), F.size(lines) + 1) - first,
-                    lambda size: F.when(size >= MIN_LINES, let(F.rtrim(chunk_text(lines, first, size)), lambda s: F.when(
-                        F.length(s) >= MIN_CHARS, F.struct(first.alias("first"), size.alias("size"),
-                                                           F.xxhash64(s).alias("hash"))))))),
-                lambda chunk: chunk.isNotNull())))
-    return let(lines_of(text), cut)
+    """Chunks of several lines: position of the first line, number of lines, 64-bit hash of the text.
+
+    The last line of a chunk is the first of the next.
+    """
+    def chunks(lines: Column, turns: Column) -> Column:
+        def chunk(first: Column, k: Column) -> Column:
+            size = F.get(turns, k + 1) + 1 - first
+            return let(F.rtrim(chunk_text(lines, first, size)), lambda s: F.when(F.length(s) >= MIN_CHARS, F.struct(
+                first.alias("first"), size.alias("size"), F.xxhash64(s).alias("hash"))))
+        return F.filter(F.transform(F.slice(turns, 1, F.size(turns) - 1), chunk), lambda c: c.isNotNull())
+
+    def turns(hashes: Column) -> Column:
+        return F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: (i == 1) | (i == F.size(hashes)) | (
+            (F.get(hashes, i - 1) < F.get(hashes, i - 2)) != (F.get(hashes, i) < F.get(hashes, i - 1))))
+
+    return let(lines_of(text), lambda lines: let(
+        let(F.transform(lines, lambda line: F.xxhash64(F.rtrim(line))), turns), lambda found: chunks(lines, found)))
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -92,7 +97,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
         bounds = F.concat(F.col("_cuts"), F.array(F.struct((F.size(lines) + 1).alias("first"), F.lit(0).alias("size"))))
         return let(bounds, lambda b: F.transform(b, lambda cut, k: let(
             F.when(k == 0, F.lit(1)).otherwise(F.get(b, k - 1)["first"] + F.get(b, k - 1)["size"]),
-            lambda start: chunk_text(lines, start, cut["first"] - start))))
+            lambda start: chunk_text(lines, start, F.greatest(cut["first"] - start, F.lit(0))))))
 
     def judged(runs: Column) -> Column:
         def result(t: Column) -> Column:

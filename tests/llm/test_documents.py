@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import xxhash
+from pyspark.sql import functions as F
 
 from dockflow.llm import decontaminate, line_chunks, quality, simhash
 from tests.llm.conftest import prose
@@ -71,6 +72,18 @@ def test_shared_passages_stay_in_their_first_document_only(spark, odd_docs, no_d
     assert line_chunks.drop_repeated_passages(no_docs).count() == 0
 
 
+def test_any_two_neighbouring_lines_share_a_chunk(spark):
+    lines = [f"Sentence {i} of an invented report, " for i in range(200)]
+    chunks = spark.createDataFrame([("".join(lines),)], "t string").select(line_chunks.chunks_of(F.col("t"))).first()[0]
+    together = {i for c in chunks for i in range(c["first"], c["first"] + c["size"] - 1)}
+    assert together == set(range(1, 200))
+    # A passage of whole lines goes but for its outermost lines, and nothing else does.
+    rows = [(i, f"{prose(i)}. {''.join(lines)}{prose(50 + i)}") for i in range(2)]
+    out = line_chunks.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 1").first()
+    assert not any(line in out.text for line in lines[8:-8])
+    assert out.text.startswith(prose(1)[:-20]) and out.text.endswith(prose(51)[20:])
+
+
 def test_documents_that_quote_much_keep_their_own_passages(spark):
     quoted, own = prose(70, 4000), prose(71, 100)
     rows = [(1, quoted), (2, f"{own} {quoted}"), (3, quoted + " ok.")]
