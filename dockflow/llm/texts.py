@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.operators.joins import broadcast_if_small
+from dockflow.session import materialize
 from dockflow.sources.tables import table_path
 
 # Spans found in a text: code points, end exclusive.  ``base`` marks the spans
@@ -24,6 +26,21 @@ def read_text_table(spark: SparkSession, tables_dir: str, name: str, *columns: s
     return df.select(*columns) if columns else df
 
 
+def join_heavy(rows: DataFrame, values: DataFrame, key: str, weight: str, heavy: int = 10_000) -> DataFrame:
+    """Join ``rows`` to the one row that ``values`` has for each ``key``.
+
+    ``weight`` is the number of rows with that key.  Keys with over ``heavy`` rows would
+    gather in one task each.  There are few of them, so their values go to the rows instead.
+    """
+    values = materialize(values)
+    frequent = values.where(F.col(weight) > heavy)
+    if frequent.isEmpty():
+        return rows.join(values, key)
+    frequent = broadcast_if_small(frequent)
+    return rows.join(frequent, key).unionByName(
+        rows.join(frequent, key, "left_anti").join(values.where(F.col(weight) <= heavy), key))
+
+
 def count_spans(spans: Column, kind: str) -> Column:
     """Number of base spans of one kind, as a long."""
     return F.size(F.filter(spans, lambda s: s["base"] & (s["kind"] == kind))).cast("long")
