@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 # A whole-number text: ASCII digits with an optional leading minus.
 INTEGER_TEXT = r"\A-?[0-9]+\z"
-# A text that begins and ends as a JSON object does, and one in which a second object may follow.
-OBJECT_TEXT = r"(?s)\A\s*\{.*\}\s*\z"
-NEXT_OBJECT = r"\}\s*,?\s*\{"
+# Added behind a text before it is parsed.  It is found as the second element of a list
+# only if the text before it is one whole JSON value.
+END_FIELD = "end of text"
+END_OBJECT = f', {{"{END_FIELD}": 1}}]'
 
 
 def utf8_text(col: Column | str) -> Column:
@@ -21,15 +22,20 @@ def utf8_text(col: Column | str) -> Column:
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
-def json_object_text(text: Column) -> Column:
-    """The text if it is one JSON object and nothing else, or null.
+def _only_if(value: Column, holds) -> Column:
+    """``value`` if ``holds(value)`` is true, or null; ``value`` is computed once."""
+    return F.get(F.filter(F.array(value), holds), F.lit(0))
 
-    Spark's JSON readers stop after the first value, so what follows it must be ruled
-    out here.  Whether a further object follows is only looked into where the text
-    could hold one: then the text, read as a list, must have one element.
+
+def json_value(text: Column) -> Column:
+    """Parse a text that is one JSON value and nothing else to VARIANT; anything else gives null.
+
+    Spark's JSON readers stop after the first value.  The text is therefore parsed as the
+    first element of a list whose second and last element must follow it.
     """
-    one = ~text.rlike(NEXT_OBJECT) | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-    return F.when(text.rlike(OBJECT_TEXT) & one, text)
+    whole = _only_if(F.try_parse_json(F.concat(F.lit("["), text, F.lit(END_OBJECT))), lambda v: (
+        F.try_variant_get(v, f"$[1]['{END_FIELD}']", "int").isNotNull() & F.try_variant_get(v, "$[2]", "variant").isNull()))
+    return F.try_variant_get(whole, "$[0]", "variant")
 
 
 def json_object_fields(text: Column, fields: list[str]) -> Column:
@@ -38,10 +44,12 @@ def json_object_fields(text: Column, fields: list[str]) -> Column:
     Every field is declared as text, so a quoted ``"7"`` and a bare ``7`` both
     arrive as the text ``7`` and the caller decides how to convert.  A null,
     non-JSON or non-object document yields null in every field; a missing field
-    yields null.  Field names are matched case-sensitively.
+    yields null.  Field names are matched case-sensitively.  As in ``json_value``, nothing
+    may follow the object, and the text is read once.
     """
-    ddl = ", ".join(f"`{name}` STRING" for name in fields)
-    return F.from_json(json_object_text(text), ddl, {"allowSingleQuotes": "false"})
+    ddl = ", ".join(f"`{name}` STRING" for name in [*fields, END_FIELD])
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(END_OBJECT)), f"array<struct<{ddl}>>", {"allowSingleQuotes": "false"})
+    return F.get(_only_if(listed, lambda a: (F.size(a) == 2) & F.get(a, F.lit(1))[END_FIELD].isNotNull()), F.lit(0))
 
 
 def strict_int(text: Column) -> Column:

@@ -21,7 +21,7 @@ FLOW_SCHEMA = ("stt_id STRING, stt_nm STRING, rent_cnt INT, return_cnt INT, lst_
 
 
 def with_last_known_count(readings: DataFrame, count_col: str = "tot_prk_cnt",
-                          out_col: str = "prev_prk_cnt") -> DataFrame:
+                          out_col: str = "prev_prk_cnt", segment_col: str = "segment_no") -> DataFrame:
     """Attach the last non-null count of the same station earlier in the segment.
 
     A window partitioned by station and segment: after deduplication a station
@@ -31,7 +31,7 @@ def with_last_known_count(readings: DataFrame, count_col: str = "tot_prk_cnt",
     reports grouped by station and other keys then aggregate in place without
     another shuffle.
     """
-    w = (Window.partitionBy("stt_id", "segment_no").orderBy("crt_dttm")
+    w = (Window.partitionBy("stt_id", segment_col).orderBy("crt_dttm")
          .rowsBetween(Window.unboundedPreceding, -1))
     return readings.repartition("stt_id").withColumn(out_col, F.last(count_col, ignorenulls=True).over(w))
 

@@ -45,3 +45,21 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
     return (local.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_range", "_offset", "_local"))
+
+
+def latest_within(rows: DataFrame, events: DataFrame, key: str, at: str, event_time: str, value: str,
+                  max_age_seconds: int) -> DataFrame:
+    """Add ``value`` of the latest event at or before each row's time and at most so old; null if none.
+
+    Time is cut into buckets as long as the greatest age, so the event lies in the row's
+    bucket or the one before.  Rows and events meet only there, on equal keys and buckets.
+    ``rows`` must not repeat.
+    """
+    bucket = lambda c: F.floor(F.unix_seconds(c) / max_age_seconds)
+    places = rows.withColumn("_bucket", F.explode(F.array(bucket(at), bucket(at) - 1)))
+    known = events.where(F.col(value).isNotNull()).select(
+        key, bucket(event_time).alias("_bucket"), F.col(event_time).alias("_time"), F.col(value).alias("_value"))
+    age = F.unix_micros(at) - F.unix_micros("_time")
+    found = F.when(age.between(0, max_age_seconds * 1_000_000), F.struct("_time", "_value"))
+    return (places.join(known, [key, "_bucket"], "left").groupBy(*rows.columns)
+            .agg(F.max(found)["_value"].alias(value)))

@@ -85,6 +85,40 @@ def segment_times(times: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS,
                     F.timestamp_seconds(prev_secs).alias("prev_time"), "time_index"))
 
 
+def merge_spans(spans: DataFrame, times: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Segments after more poll times have come in, as ``seg_start`` and ``seg_end``.
+
+    ``spans`` has one row per segment known so far, and ``times`` the new ``crt_dttm``.  A new
+    time can open a segment, lengthen one at either end, or close the gap between two; it
+    never splits one.  ``mended`` marks segments in which a known segment no longer starts
+    where it did, so that its seed is one no more.  Both inputs are small: one row per
+    segment, and one per poll time of a delivery.
+    """
+    known = spans.select("seg_start", "seg_end", F.col("seg_start").alias("_known"))
+    new = times.select(F.col("crt_dttm").alias("seg_start"), F.col("crt_dttm").alias("seg_end"),
+                       F.lit(None).cast("timestamp").alias("_known"))
+    ordered = Window.orderBy("seg_start", "seg_end")
+    silence = F.unix_seconds("seg_start") - F.unix_seconds(F.max("seg_end").over(
+        ordered.rowsBetween(Window.unboundedPreceding, -1)))
+    starts = F.coalesce(silence > max_gap_seconds, F.lit(True)).cast("int")
+    numbered = known.unionByName(new).withColumn("_starts", starts).withColumn(
+        "_segment", F.sum("_starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("_segment").agg(
+        F.min("seg_start").alias("seg_start"), F.max("seg_end").alias("seg_end"),
+        F.coalesce(F.max("_known") > F.min("seg_start"), F.lit(False)).alias("mended")).drop("_segment")
+
+
+def attach_spans(readings: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the columns of each reading's segment, and ``is_seed``, from segments given as spans.
+
+    Distinct poll times are matched to their segment first; they are few next to the readings.
+    """
+    times = readings.select(F.col("crt_dttm").alias("_time")).distinct()
+    placed = times.join(broadcast_if_small(spans), F.col("_time").between(F.col("seg_start"), F.col("seg_end"))).withColumn(
+        "is_seed", F.col("_time") == F.col("seg_start"))
+    return readings.join(broadcast_if_small(placed), F.col("crt_dttm") == F.col("_time")).drop("_time")
+
+
 def segments_summary(seg_times: DataFrame, readings: DataFrame | None = None) -> DataFrame:
     """One row per segment: start (the seed), end, and distinct time count.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions.decode import json_object_text, utf8_text
+from dockflow.functions.decode import json_value, utf8_text
 from dockflow.functions.timekeys import elapsed_seconds_exact, utc_hour_floor
 from dockflow.operators import snapshots as snap_ops
 from dockflow.plans import model
@@ -70,7 +70,7 @@ def count_format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     records = snap_ops.distinct_records(model.feed(spark, tables_dir).select(
         "msg_partition", "msg_offset", "msg_value"))
-    v = F.try_parse_json(json_object_text(utf8_text("msg_value")))
+    v = json_value(utf8_text("msg_value"))
     with_v = records.select(v.alias("v"))
     field = F.expr("variant_get(v, '$.TOT_PRK_CNT')")
     field_type = F.expr("schema_of_variant(variant_get(v, '$.TOT_PRK_CNT'))")
@@ -82,8 +82,8 @@ def count_format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
            .when(field.isNull(), F.lit("absent"))
            .when(F.expr("is_variant_null(variant_get(v, '$.TOT_PRK_CNT'))"), F.lit("json_null"))
            .when(number_types, F.lit("number"))
-           .when((field_type == "STRING") & text.rlike(r"^[0-9]+$"), F.lit("digit_text"))
-           .when((field_type == "STRING") & text.rlike(r"^[0-9]+\.[0-9]+$"), F.lit("decimal_text"))
+           .when((field_type == "STRING") & text.rlike(r"\A[0-9]+\z"), F.lit("digit_text"))
+           .when((field_type == "STRING") & text.rlike(r"\A[0-9]+\.[0-9]+\z"), F.lit("decimal_text"))
            .otherwise(F.lit("other_text")))
     return with_v.groupBy(fmt.alias("count_format")).agg(F.count(F.lit(1)).alias("records"))
 

@@ -16,11 +16,11 @@ from dockflow.functions.timekeys import utc_day
 from dockflow.operators import flows as flow_ops
 from dockflow.operators import segments as seg_ops
 from dockflow.operators.flows import FLOW_COLUMNS
-from dockflow.operators.stats import STAT_KEYS, STATS_SCHEMA
+from dockflow.operators.stats import STAT_KEYS, STATS_SCHEMA, safe_mean
 from dockflow.plans import model
 from dockflow.plans.flows import PARTITION_COLUMNS, new_flow_table, write_flow_table
-from dockflow.plans.model import READINGS_SQL_CTES
-from dockflow.plans.stats import day_partials
+from dockflow.plans.model import READINGS_SQL_CTES, TYPED_FLOWS_SQL_CTES
+from dockflow.plans.stats import day_partials, hourly_stats_from_flows
 from dockflow.session import materialize, run_folder, run_suffix
 from dockflow.sinks import catalog
 
@@ -131,9 +131,10 @@ def audit_flow_table(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
 # --- daily statistics -------------------------------------------------------------------
 
 def day_versions(spark: SparkSession, flow_table: str) -> DataFrame:
-    """Each flow day with a hash of its files' names; writing to a day always changes it."""
-    return (spark.table(flow_table).select("ymd", F.col("_metadata.file_path").alias("file")).distinct()
-            .groupBy("ymd").agg(F.xxhash64(F.sort_array(F.collect_list("file"))).alias("day_version")))
+    """Each flow day with a hash of its list of files; writing to a day always changes it.  No row is read."""
+    files = catalog.partition_files(spark, catalog.table_location(spark, flow_table), ["ymd"])
+    return files.groupBy("ymd").agg(F.xxhash64(F.sort_array(F.collect_list(
+        F.struct("path", "length", "modificationTime")))).alias("day_version"))
 
 
 def fold_newest_day(spark: SparkSession, flow_table: str, stats_table: str, partials_table: str,
@@ -223,14 +224,50 @@ def lake_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) -> Dat
     return spark.sql(sql)
 
 
-def lake_adhoc_sql(spark: SparkSession, tables_dir: str, sql: str = DASHBOARD_SQL) -> DataFrame:
-    """The dashboard query over the flow and statistics tables derived from the feed."""
-    from dockflow.plans.stats import hourly_occupancy_stats
+def store_lake_tables(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Write the flow table and the statistics table from the feed; returns their names."""
+    flow_table, location = new_flow_table(spark)
+    write_flow_table(spark, model.flows(spark, tables_dir), flow_table, location)
+    stats_table = f"{flow_table.split('.')[0]}.station_hourly_stats_{run_suffix()}"
+    catalog.table_replace(hourly_stats_from_flows(spark.table(flow_table), model.holidays(spark, tables_dir)), stats_table)
+    return flow_table, stats_table
+
 
-    return lake_sql(spark, sql, {"bicycle_rent_info": model.flows(spark, tables_dir),
-                                 "station_hourly_stats": hourly_occupancy_stats(spark, tables_dir),
+def lake_adhoc_sql(spark: SparkSession, tables_dir: str, sql: str = DASHBOARD_SQL) -> DataFrame:
+    """The dashboard query over the stored flow and statistics tables."""
+    flow_table, stats_table = store_lake_tables(spark, tables_dir)
+    return lake_sql(spark, sql, {"bicycle_rent_info": spark.table(flow_table), "station_hourly_stats": spark.table(stats_table),
                                  "holiday_calendar": model.holidays(spark, tables_dir)})
 
 
+def newest_day_against_usual(spark: SparkSession, flow_table: str, stats_table: str, holidays: DataFrame) -> DataFrame:
+    """Mean stock per station and hour of the newest day next to that of earlier days of its type.
+
+    The newest day is known from the catalog's partitions, and only its rows are read.  The
+    statistics hold all days, so the newest day's own sums are taken out of them.
+    """
+    newest = max(partition_values(spark, flow_table, "ymd"), default="")
+    day = day_partials(spark.table(flow_table).where(F.col("ymd") == newest), holidays)
+    earlier = lambda total, own: F.coalesce(F.col(total), F.lit(0)) - F.col(own)
+    return day.join(spark.table(stats_table), STAT_KEYS, "left").select(
+        "stt_id", "hh", "ymd", "day_type", safe_mean(F.col("day_sum"), F.col("day_cnt")).alias("day_avg"),
+        safe_mean(earlier("sum_prk_cnt", "day_sum"), earlier("total_data_cnt", "day_cnt")).alias("usual_avg"),
+    ).withColumn("deviation", F.col("day_avg") - F.col("usual_avg"))
+
+
+def unusual_station_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each station's stock on the newest day differed from the usual, answered from the stored tables."""
+    flow_table, stats_table = store_lake_tables(spark, tables_dir)
+    return newest_day_against_usual(spark, flow_table, stats_table, model.holidays(spark, tables_dir))
+
+
+UNUSUAL_STATION_HOURS_SQL = "WITH " + TYPED_FLOWS_SQL_CTES + """,
+newest AS (SELECT stt_id, hh, ymd, day_type, avg(lst_prk_cnt) AS day_avg FROM typed
+           WHERE ymd = (SELECT max(ymd) FROM typed) GROUP BY ALL),
+before AS (SELECT stt_id, hh, day_type, avg(lst_prk_cnt) AS usual_avg FROM typed
+           WHERE ymd < (SELECT max(ymd) FROM typed) GROUP BY ALL)
+SELECT n.*, b.usual_avg, n.day_avg - b.usual_avg AS deviation
+FROM newest n LEFT JOIN before b USING (stt_id, hh, day_type)"""
+
 FLOW_PARTITIONS_REGISTERED_SQL = "WITH " + READINGS_SQL_CTES + """
 SELECT ymd, hh, count(*) AS flow_rows FROM flows GROUP BY ymd, hh"""

@@ -6,6 +6,8 @@ Each loader is lazy except the segment table, which is materialised once
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators import flows as flow_ops
@@ -101,6 +103,9 @@ readings AS (
   FROM ranked WHERE arrival_rank = 1
 )"""
 
+# The same over the feed of the days that follow, as ``later_readings``.
+LATER_READINGS_SQL_CTES = re.sub(r"\b(records|texts|objs|decoded|ranked|readings|station_feed)\b", r"later_\1", VALID_READINGS_SQL_CTES)
+
 # Segments, last known counts and flows over a CTE named ``readings``.
 SEGMENT_FLOWS_SQL_CTES = """
 times AS (

@@ -17,6 +17,8 @@ from dockflow.operators.stats import STAT_KEYS, merge_additive, safe_mean, sum_c
 from dockflow.plans import model
 from dockflow.plans.flows import station_district_map
 from dockflow.plans.model import READINGS_SQL_CTES, TYPED_FLOWS_SQL_CTES
+from dockflow.session import materialize, run_folder
+from dockflow.sinks.catalog import overwrite_partitions
 
 def typed_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_day_type(model.flows(spark, tables_dir), model.holidays(spark, tables_dir))
@@ -41,18 +43,20 @@ def day_partials(flows: DataFrame, holidays: DataFrame) -> DataFrame:
                      sum_name="day_sum", count_name="day_cnt")
 
 
-def daily_occupancy_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-day statistics written as a ``ymd``-partitioned table and read back."""
-    from dockflow.session import run_folder
-    from dockflow.sinks.catalog import overwrite_partitions
+def replace_day_partials(flows: DataFrame, holidays: DataFrame, day: str, location: str) -> None:
+    """Store one day's statistics under ``location`` in place of those it had; other days stay untouched."""
+    overwrite_partitions(day_partials(flows.where(F.col("ymd") == day), holidays), location, ["ymd"])
 
-    location = run_folder(spark, "daily_occupancy_partials")
-    partials = day_partials(model.flows(spark, tables_dir), model.holidays(spark, tables_dir))
-    overwrite_partitions(partials, location, ["ymd"])
-    stored = spark.read.schema(
-        "stt_id STRING, hh STRING, day_type STRING, day_sum BIGINT, day_cnt BIGINT, ymd STRING"
-    ).parquet(location)
-    return stored.select("ymd", "stt_id", "hh", "day_type", "day_sum", "day_cnt")
+
+def daily_occupancy_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day statistics in a ``ymd``-partitioned table, stored by one run per day."""
+    location, holidays = run_folder(spark, "daily_occupancy_partials"), model.holidays(spark, tables_dir)
+    flows = materialize(model.flows(spark, tables_dir).select("ymd", "hh", "stt_id", "lst_prk_cnt"))
+    overwrite_partitions(day_partials(flows.limit(0), holidays), location, ["ymd"])  # so that there is a table without days too
+    for row in flows.select("ymd").distinct().collect():
+        replace_day_partials(flows, holidays, row.ymd, location)
+    schema = "stt_id STRING, hh STRING, day_type STRING, day_sum BIGINT, day_cnt BIGINT, ymd STRING"
+    return spark.read.schema(schema).parquet(location).select("ymd", "stt_id", "hh", "day_type", "day_sum", "day_cnt")
 
 
 DAILY_OCCUPANCY_PARTIALS_SQL = "WITH " + TYPED_FLOWS_SQL_CTES + """

@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.session import run_suffix
+from dockflow.session import materialize, run_suffix
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -71,6 +71,16 @@ def table_location(spark: SparkSession, table: str) -> str:
     raise ValueError(f"table {table} has no location")
 
 
+def partition_files(spark: SparkSession, location: str, by: list[str]) -> DataFrame:
+    """The data files under a partitioned folder: their partition's values, path, size and time of change.
+
+    The files are listed, not opened, so the cost grows with their number and not with their rows.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(location).select("path", "length", "modificationTime"))
+    return files.select(*[F.regexp_extract("path", f"/{c}=([^/]*)/", 1).alias(c) for c in by], "path", "length", "modificationTime")
+
+
 def replace_table_partitions(spark: SparkSession, df: DataFrame, table: str, by: list[str]) -> None:
     """Replace exactly the partitions of a catalog table that ``df`` holds rows for.
 
@@ -156,17 +166,20 @@ def staged_overwrite(spark: SparkSession, df: DataFrame, table: str) -> None:
     drop_table(spark, staging)
 
 
-def compact_partitions(spark: SparkSession, table: str, location: str,
-                       by: list[str]) -> None:
-    """Rewrite every partition of a partitioned table as one file per partition.
+def compact_partitions(spark: SparkSession, table: str, location: str, by: list[str]) -> int:
+    """Rewrite every partition that has several files as one file; returns how many there were.
 
-    Each partition is read, shuffled so that all of its rows meet in one task,
-    and written back with dynamic partition overwrite; folders are replaced one
-    partition at a time, so partitions not present are untouched.  The rows are
-    first checkpointed to the shared folder, so the rewrite never reads files it
-    is replacing.
+    Such partitions are found from the list of files.  Only they are read, shuffled so that
+    all rows of one meet in one task, and replaced; all others stay untouched.  The rows
+    are first checkpointed to the shared folder, so the rewrite never reads files it is
+    replacing.
     """
-    rows = spark.table(table).checkpoint(eager=True)
-    (rows.repartition(*by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(location))
-    spark.sql(f"REFRESH TABLE {_check_name(table)}")
+    scattered = materialize(partition_files(spark, location, by).groupBy(*by).agg(F.count(F.lit(1)).alias("files"))
+                            .where(F.col("files") > 1).select(*by))
+    found = scattered.count()
+    if found:
+        rows = materialize(spark.table(table).join(F.broadcast(scattered), by, "left_semi"))
+        (rows.repartition(*by).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(location))
+        spark.sql(f"REFRESH TABLE {_check_name(table)}")
+    return found

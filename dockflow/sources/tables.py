@@ -14,6 +14,7 @@ FEED_SCHEMA = ("topic STRING, msg_partition INT, msg_offset BIGINT, msg_ts TIMES
 
 SCHEMAS = {
     "station_feed": FEED_SCHEMA,
+    "later_station_feed": FEED_SCHEMA,
     "person_feed": FEED_SCHEMA,
     "employee_counts": ("company_id BIGINT, employee_count BIGINT, follower_count BIGINT, "
                         "time_recorded TIMESTAMP"),

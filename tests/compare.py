@@ -9,8 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["station_feed", "person_feed", "employee_counts", "company_industries", "job_skills",
-          "skills", "holiday_calendar", "station_districts", "forecast_requests"]
+TABLES = ["station_feed", "later_station_feed", "person_feed", "employee_counts", "company_industries",
+          "job_skills", "skills", "holiday_calendar", "station_districts", "forecast_requests"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from dockflow.functions.decode import json_object_fields, json_object_text, strict_int
+from dockflow.functions.decode import json_object_fields, json_value, strict_int
 from dockflow.sources.tables import read_csv
 from dockflow.streaming.feeds import decode_people
 
@@ -13,6 +13,7 @@ from dockflow.streaming.feeds import decode_people
 MESSAGES = [
     ('{"n":7}', 7), (' {"n":"7"}\n', 7), ('{"n":-3,"s":"} {"}', -3), ('{"n":7,"l":[{"a":1},{"a":2}]}', 7),
     ("{'n':7}", None), ('{"n":7} junk', None), ('{"n":7} {"n":8}', None), ('{"n":7},{"n":8}', None), ('[{"n":7}]', None),
+    ('{"n":7}}', None), ('{"n":7} junk}', None), ('{"n":7}], {"n":1}', None), ('{"n":7}], {"end of text":1}', None), ('{"n":7', None),
     ('{"n":"7\\n"}', None), ('{"n":"7.0"}', None), ('{"n":"\u0667"}', None), ("", None), (None, None), ("7", None),
 ]
 
@@ -21,7 +22,7 @@ def test_messages_are_decoded_strictly(spark):
     df = spark.createDataFrame([(i, m) for i, (m, _) in enumerate(MESSAGES)], "i int, m string")
     fields = df.select("i", strict_int(json_object_fields(F.col("m"), ["n"])["n"]).alias("n")).orderBy("i").collect()
     assert [r.n for r in fields] == [n for _, n in MESSAGES]
-    variant = df.select("i", F.try_parse_json(json_object_text(F.col("m"))).alias("v")).select("i", strict_int(
+    variant = df.select("i", json_value(F.col("m")).alias("v")).select("i", strict_int(
         F.expr("try_variant_get(v, '$.n', 'string')")).alias("n")).orderBy("i").collect()
     assert [r.n for r in variant] == [n for _, n in MESSAGES]
 
