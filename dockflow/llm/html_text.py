@@ -3,10 +3,13 @@
 A page's text blocks are grouped by their path of tags from the root.  Each path has a
 ratio of text length and one of punctuation marks to its number of blocks: article
 paragraphs are long and punctuated, menus and labels are not.  The two are fused, smoothed
-over neighbouring blocks, and paths over a threshold are content.  The article or main
-element gives the text, or else all page regions with content, so that their headings and
-short lines stay.  Elements that are no content by tag, role or class are left out, except
-those that turn out to hold the article: a wrapper's class may name what stands beside it.
+over neighbouring blocks, and paths over a threshold are content.  The smallest element
+around most of the content is the article: its headings and short lines stay too, and so
+does content elsewhere on the page.  If the page marks an article or main element around it,
+that element gives the text instead.
+
+Elements that are no content by tag, role or class are left out first, except those that
+turn out to hold the article: a wrapper's class may name what stands beside it.
 """
 
 from __future__ import annotations
@@ -26,9 +29,9 @@ from dockflow.llm.texts import read_text_table
 # Comments, elements whose content is no text, other declarations, and tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|object|math|title|select|canvas|video|audio)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|svg|iframe|object|title|select|canvas|video|audio)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'){0,200}+)>"
     r"|</?[a-zA-Z][^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -54,14 +57,17 @@ COMMENT_NAMES = frozenset("comment comments discussion disqus replies respond".s
 # Share of a page's text outside links above which an element is content whatever its class or role says.
 # Comments are often longer than the article, and navigation by tag or role is never content by its length.
 MOST, NEARLY_ALL, NEVER = 0.5, 0.9, 1.0
-REGIONS = frozenset("article main section div body td".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 THRESHOLD = 0.1  # of the page's mean path score, weighted by text
+ELSEWHERE = 0.5  # the same for content outside the article's element
+ARTICLE_SHARE = 0.8  # of the content, that the article's element holds at least
+MOST_DEPTH = 100  # elements nested deeper count as part of the one around them
+UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 
 
 @dataclass
 class Block:
     path: tuple[str, ...]
+    elements: tuple[int, ...]  # the elements of the path, by number
     text: str
     linked: int  # characters inside links
     doubts: tuple[tuple[int, int, float], ...]  # elements around it that look like no content: depth, number, share
@@ -93,6 +99,7 @@ def text_blocks(page: str) -> list[Block]:
     """Blocks of text in page order, each with the elements around it that look like no content."""
     blocks: list[Block] = []
     path: list[str] = []
+    elements: list[int] = []
     dropped: int | None = None  # depth of an open button
     doubts: list[tuple[int, int, float]] = []
     doubted = 0
@@ -102,10 +109,19 @@ def text_blocks(page: str) -> list[Block]:
     def flush() -> None:
         nonlocal linked
         if parts and (text := SPACE.sub(" ", html.unescape("".join(parts))).strip()):
-            blocks.append(Block(tuple(path), text, linked, tuple(doubts)))
+            blocks.append(Block(tuple(path), tuple(elements), text, linked, tuple(doubts)))
         parts.clear()
         linked = 0
 
+    def enter(tag: str) -> None:
+        if len(path) < MOST_DEPTH:
+            path.append(tag)
+            elements.append(at)
+
+    # Markup that the page's end cuts off is no text.
+    whole = page.rfind(">") + 1
+    if cut := UNFINISHED.search(page, whole):
+        page = page[:cut.start()]
     at = 0
     for m in [*MARKUP.finditer(page), None]:
         text = page[at:m.start() if m else len(page)]
@@ -123,9 +139,10 @@ def text_blocks(page: str) -> list[Block]:
         if tag not in BLOCKS:
             if not m[2] and tag in NEVER_CONTENT and dropped is None:
                 dropped = len(path)
-                path.append(tag)
+                enter(tag)
             elif m[2] and tag in NEVER_CONTENT and tag in path:
                 del path[len(path) - 1 - path[::-1].index(tag):]
+                del elements[len(path):]
                 dropped = None if dropped is not None and len(path) <= dropped else dropped
             continue
         flush()
@@ -135,6 +152,7 @@ def text_blocks(page: str) -> list[Block]:
         elif tag not in EMPTY:
             if path and path[-1] in ENDS_OPEN.get(tag, ()) or path and path[-1] == "p":
                 path.pop()
+        del elements[len(path):]
         if dropped is not None and len(path) <= dropped:
             dropped = None
         while doubts and len(path) <= doubts[-1][0]:
@@ -143,7 +161,7 @@ def text_blocks(page: str) -> list[Block]:
             if needed := share_needed(tag, m[4], "article" in path or "main" in path):
                 doubted += 1
                 doubts.append((len(path), doubted, needed))
-            path.append(tag)
+            enter(tag)
     flush()
     return blocks
 
@@ -186,13 +204,24 @@ def without_doubtful(blocks: list[Block]) -> list[Block]:
     return [b for b in blocks if content.issuperset(b.doubts)]
 
 
-def region(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The part of a path down to the article or main element, or else to the innermost region."""
-    for tag in ("article", "main"):
-        if tag in path:
-            return path[:path.index(tag) + 1]
-    ends = [i for i, tag in enumerate(path) if tag in REGIONS]
-    return path[:ends[-1] + 1] if ends else path[:0]
+def article_element(content: list[Block]) -> tuple[int | None, bool]:
+    """The smallest element that holds most of the content, and whether the page marks it.
+
+    An article or main element around that one comes first, and its text counts ten times.
+    Returns None if the content has no element in common.
+    """
+    sizes: dict[int, int] = defaultdict(int)
+    total = 0
+    for b in content:
+        size = (len(b.text) - b.linked + 1) * (10 if {"article", "main"} & set(b.path) else 1)
+        total += size
+        for element in b.elements:
+            sizes[element] += size
+    holding = {element for element, size in sizes.items() if size >= ARTICLE_SHARE * total}
+    around = max(([*zip(b.path, b.elements)] for b in content), key=lambda path: sum(e in holding for _, e in path))
+    around = [(tag, element) for tag, element in around if element in holding]
+    marked = [element for tag, element in around if tag in ("article", "main")]
+    return (marked or [e for _, e in around[-1:]] or [None])[0], bool(marked)
 
 
 def main_text(page: str | None) -> str:
@@ -201,18 +230,13 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     scores = path_scores(blocks)
-    size = sum(len(b.text) for b in blocks)
-    limit = THRESHOLD * sum(scores[b.path] * len(b.text) for b in blocks) / size
-    content: dict[tuple[str, ...], int] = defaultdict(int)
-    for b in blocks:
-        if scores[b.path] >= limit:
-            content[region(b.path)] += (len(b.text) - b.linked) * (10 if {"article", "main"} & set(b.path) else 1)
+    mean = sum(scores[b.path] * len(b.text) for b in blocks) / sum(len(b.text) for b in blocks)
+    content = [b for b in blocks if scores[b.path] >= THRESHOLD * mean and b.linked < len(b.text)]
     if not content:
         return ""
-    best = max(content, key=content.get)
-    regions = {best} if {"article", "main"} & set(best) else set(content)
-    return "\n\n".join(b.text for b in blocks if (b.path[:len(best)] == best or region(b.path) in regions) and (
-        scores[b.path] >= limit or b.path[-1] in HEADINGS or 2 * b.linked < len(b.text)))
+    article, marked = article_element(content)
+    inside = lambda b: article in b.elements and (2 * b.linked < len(b.text) or scores[b.path] >= THRESHOLD * mean)
+    return "\n\n".join(b.text for b in blocks if inside(b) or not marked and scores[b.path] >= ELSEWHERE * mean)
 
 
 @F.pandas_udf(T.StringType())
