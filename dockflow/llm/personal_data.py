@@ -4,14 +4,15 @@ Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; those spans always stay.  Looser patterns propose further candidates.
 No labelled spans are needed to judge them: several labelers (format checks, word
 lists, the words before a candidate) vote for, against or abstain.
-Expectation-maximisation estimates how reliable each labeler is from the counts of
-all vote patterns, and the resulting probabilities train a logistic classifier that
-decides which candidates are personal data.
+Expectation-maximisation estimates how reliable each labeler is for each kind of
+candidate.  A labeler is never taken to be worse than chance, so a vote for personal
+data always counts as one.  The resulting probabilities train a logistic classifier,
+which also sees the form of a candidate and what stands around it, and decides which
+candidates are personal data.
 """
 
 from __future__ import annotations
 
-import itertools
 import re
 
 import numpy as np
@@ -36,11 +37,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Looser candidates, judged by the classifier.
 LOOSE = {
-    "written_email": re.compile(r"\b[\w.]{1,40}+ ?[\[(]at[\])] ?[\w-]{1,40}+(?: ?[\[(]dot[\])] ?[\w-]{2,20}+)+", re.A),
+    "written_email": re.compile(r"(?<![\w.])[\w.]++ ?[\[(]at[\])] ?[\w-]++(?: ?[\[(]dot[\])] ?[\w-]++)+", re.A),
     "local_phone": re.compile(r"(?<![\w+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])", re.A),
     "national_id": re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", re.A),
     "iban": re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.A),
-    "person": re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Señora?|Mme)\.? [A-Z]\w{1,30}(?: [A-Z]\w{1,30})?"),
+    "person": re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Señora?|Mme)\.? [A-Z]\w++(?: [A-Z]\w++)?"),
 }
 
 # Gazetteers: top-level domains, country codes of account numbers, given names.
@@ -59,8 +60,10 @@ VOTERS = ["format", "gazetteer", "context"]
 CANDIDATES = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
     T.StructField("end", T.IntegerType()), T.StructField("base", T.BooleanType()),
-    T.StructField("votes", T.StringType()),
+    T.StructField("votes", T.StringType()), T.StructField("form", T.StringType()),
 ]))
+MIN_RELIABILITY, MAX_RELIABILITY = 0.6, 0.98
+LEAST_SHARE = 0.2  # of either class among the candidates of a kind
 
 
 def luhn(digits: str) -> bool:
@@ -129,16 +132,27 @@ def context_vote(before: str) -> int:
     return bool(CONTEXT_FOR.search(before)) - bool(CONTEXT_AGAINST.search(before))
 
 
+def form_of(text: str, start: int, end: int) -> str:
+    """The form of a candidate and its surroundings: its length, its first separator, and the marks beside it."""
+    found = text[start:end]
+    separator = next((c for c in found if c in " -.()[]"), "_")
+    before, after = text[:start].rstrip(" ")[-1:] if start < 3 else text[start - 3:start].rstrip(" ")[-1:], text[end:end + 1]
+    beside = "".join("w" if c.isalnum() else "n" if not c or c.isspace() else c if c in ":=,.(" else "o" for c in (before, after))
+    return f"{min(len(found) // 6, 5)}{separator}{beside}"
+
+
 def candidates_in(text: str | None) -> list[dict]:
-    """Base spans and looser candidates of one text with their labelers' votes."""
+    """Base spans and looser candidates beside them, of one text, with their labelers' votes."""
     if not text:
         return []
     spans = [(*span, True) for span in base_spans(text)]
-    spans += [(kind, *m.span(), False) for kind, pattern in LOOSE.items() for m in pattern.finditer(text)]
+    taken = [(start, end) for _, start, end, _ in spans]
+    spans += [(kind, *m.span(), False) for kind, pattern in LOOSE.items() for m in pattern.finditer(text)
+              if not any(start < m.end() and m.start() < end for start, end in taken)]
     spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return [{"kind": kind, "start": start, "end": end, "base": base, "votes": "".join("-0+"[v + 1] for v in (
         format_vote(kind, text[start:end]), gazetteer_vote(kind, text[start:end]),
-        context_vote(text[max(0, start - CONTEXT_CHARS):start])))} for kind, start, end, base in spans]
+        context_vote(text[max(0, start - CONTEXT_CHARS):start]))), "form": form_of(text, start, end)} for kind, start, end, base in spans]
 
 
 @F.pandas_udf(CANDIDATES)
@@ -146,22 +160,23 @@ def _candidates(texts: pd.Series) -> pd.Series:
     return texts.map(candidates_in, na_action=None)
 
 
-def label_probabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
+def label_probabilities(votes: np.ndarray, counts: np.ndarray, kinds: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Probability that each vote pattern marks personal data, by expectation-maximisation.
 
-    ``votes`` has a row per pattern and a column per labeler with -1, 0 or 1;
-    ``counts`` says how often each pattern occurred.  Each labeler has its own vote
-    distribution for personal and for other candidates.  The start, a majority
-    vote, fixes which of the two classes is which.
+    ``votes`` has a row per pattern and a column per labeler with -1, 0 or 1; ``counts``
+    says how often each pattern occurred, and ``kinds`` has a column per kind.  For each
+    kind, every labeler has a reliability, the chance that its vote is right, and personal
+    data has a share of the candidates.  Both start from a few imagined cases, so a kind
+    with few candidates stays near them.
     """
-    onehot = (votes[:, :, None] == np.array([-1, 0, 1])).astype(float)
-    p = 1 / (1 + np.exp(-(votes.sum(axis=1) + 0.5)))
+    weight = kinds * counts[:, None]
+    p = 1 / (1 + np.exp(-votes.sum(axis=1)))
     for _ in range(rounds):
-        log_odds = np.zeros(len(p))
-        for weight, sign in ((p * counts, 1), ((1 - p) * counts, -1)):
-            shares = np.tensordot(weight, onehot, axes=1) + 1
-            shares /= shares.sum(axis=1, keepdims=True)
-            log_odds += sign * ((onehot * np.log(shares)).sum(axis=(1, 2)) + np.log(weight.sum() + 1))
+        right = np.where(votes > 0, p[:, None], 1 - p[:, None]) * (votes != 0)
+        reliable = (weight.T @ right + 8) / (weight.T @ (votes != 0).astype(float) + 10)
+        reliable = np.clip(reliable, MIN_RELIABILITY, MAX_RELIABILITY)
+        share = np.clip((weight.T @ p + 2) / (weight.sum(axis=0) + 4), LEAST_SHARE, 1 - LEAST_SHARE)
+        log_odds = kinds @ np.log(share / (1 - share)) + (votes * (kinds @ np.log(reliable / (1 - reliable)))).sum(axis=1)
         p = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
     return p
 
@@ -176,24 +191,24 @@ def train_classifier(features: np.ndarray, targets: np.ndarray, counts: np.ndarr
     return weights
 
 
-def accepted_patterns(patterns: list[tuple[str, str, int]]) -> list[str]:
-    """Kind and vote patterns that the trained classifier takes for personal data.
+def judge_patterns(patterns: list[tuple[str, str, str, int]]) -> list[float]:
+    """The trained classifier's log-odds that each pattern of kind, votes and form is personal data.
 
-    ``patterns`` holds kind, votes and count.  There are at most 9 kinds times 27
-    vote patterns, however large the corpus is.
+    ``patterns`` holds these three and a count.  Forms are few, so the number of patterns
+    is bounded however large the corpus is.
     """
     if not patterns:
         return []
-    votes = np.array([["-0+".index(v) - 1 for v in votes] for _, votes, _ in patterns], dtype=float)
+    votes = np.array([["-0+".index(v) - 1 for v in votes] for _, votes, _, _ in patterns], dtype=float)
     counts = np.array([n for *_, n in patterns], dtype=float)
     kinds = np.array([[kind == k for k in KINDS] for kind, *_ in patterns], dtype=float)
-    features = np.hstack([kinds, votes, votes ** 2])
-    weights = train_classifier(features, label_probabilities(votes, counts), counts)
-    every = list(itertools.product(KINDS, "-0+", "-0+", "-0+"))
-    votes = np.array([["-0+".index(v) - 1 for v in x[1:]] for x in every], dtype=float)
-    kinds = np.array([[x[0] == k for k in KINDS] for x in every], dtype=float)
-    keep = np.hstack([kinds, votes, votes ** 2]) @ weights > 0
-    return [x[0] + "".join(x[1:]) for x, k in zip(every, keep) if k]
+    marks = sorted({(place, mark) for *_, form, _ in patterns for place, mark in enumerate(form)})
+    forms = np.array([[form[place] == mark for place, mark in marks] for *_, form, _ in patterns], dtype=float)
+    features = np.hstack([kinds, votes, forms / 2, (kinds[:, :, None] * votes[:, None, :]).reshape(len(votes), -1)])
+    # Each kind weighs alike in training, however frequent it is.
+    balanced = counts / (kinds @ (kinds.T @ counts))
+    weights = train_classifier(features, label_probabilities(votes, counts, kinds), balanced)
+    return (features @ weights).tolist()
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
@@ -204,10 +219,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans"
     empty text has no spans.
     """
     found = materialize(docs.withColumn(spans, _candidates(F.col(text))).drop(text))
-    counted = (found.select(F.explode(spans).alias("c")).groupBy("c.kind", "c.votes")
-               .agg(F.count(F.lit(1)).alias("n")).collect())
-    accepted = accepted_patterns(sorted((r["kind"], r["votes"], r["n"]) for r in counted))
-    return found.withColumn(spans, F.filter(spans, lambda c: c["base"] | F.concat(c["kind"], c["votes"]).isin(accepted)))
+    counted = sorted(tuple(r) for r in found.select(F.explode(spans).alias("c")).groupBy("c.kind", "c.votes", "c.form").agg(
+        F.count(F.lit(1)).alias("n")).collect())
+    accepted = [kind + votes + form for (kind, votes, form, _), odds in zip(counted, judge_patterns(counted)) if odds > 0 and kind in LOOSE_KINDS]
+    return found.withColumn(spans, F.filter(spans, lambda c: c["base"] | F.concat(c["kind"], c["votes"], c["form"]).isin(accepted)))
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
