@@ -28,10 +28,13 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS_ID = re.compile(r"AKIA[A-Z0-9]{16,}")
 LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name = "literal", name: 'literal', name => bare, "name": "literal", name := bare
-PAIR = re.compile(r"""(?<![\w.$-])([A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*+(?::=|=>|[:=])[ \t]*+"""
+# name = "literal", name: 'literal', name => bare, "name": "literal", name := bare, name: type = "literal"
+PAIR = re.compile(r"""(?<![\w.$-])([A-Za-z_][\w.-]*+)["'\]]{0,2}(?:[ \t]*+:[ \t]*+[A-Za-z_][\w.|\[\]]*+(?=[ \t]*+=[^=]))?+"""
+                  r"""[ \t]*+(?::=|=>|[:=])[ \t]*+"""
                   r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'`,;(){}\[\]<>]++))""",
                   re.ASCII)
+# A name and its value as two attributes of one element.
+ATTRIBUTES = re.compile(r"""\b(?:name|key|id)[ \t]*+=[ \t]*+["']([A-Za-z_][\w.:-]*+)["']\s++value[ \t]*+=[ \t]*+(?:"([^"<>\n]*+)"|'([^'<>\n]*+)')""", re.ASCII)
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
 # How strongly each part of a name suggests that its value is a secret.
@@ -51,14 +54,16 @@ def literal_score(value: str, quoted: bool) -> float:
     """How much a literal looks like a credential, 0 to 1.
 
     Grows with length, with the entropy of its characters and with the number of
-    character classes.  Placeholders, references and bare words score 0.
+    character classes.  Placeholders, references, bare words and plain sentences score 0.
     """
-    if not 6 <= len(value) <= 4096 or any(c.isspace() for c in value):
+    if len(value) < 6:
         return 0.0
     if value.lower() in PLACEHOLDERS or value[0] in "<$%{" or len(set(value)) < 4:
         return 0.0
     classes = (any(c.isdigit() for c in value) + any(c.islower() for c in value)
-               + any(c.isupper() for c in value) + any(not c.isalnum() for c in value))
+               + any(c.isupper() for c in value) + any(not c.isalnum() and not c.isspace() for c in value))
+    if any(c.isspace() for c in value) and (classes < 3 or not quoted):
+        return 0.0
     if classes < 2 and not quoted or not quoted and not any(c.isdigit() for c in value):
         return 0.0
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
@@ -71,7 +76,10 @@ def assigned_literals(text: str) -> list[tuple[str, str, bool, int, int]]:
     for m in PAIR.finditer(text):
         group = 2 if m[2] is not None else 3 if m[3] is not None else 4
         found.append((m[1], m[group], group != 4, m.start(group), m.end(group)))
-    return found
+    for m in ATTRIBUTES.finditer(text):
+        group = 2 if m[2] is not None else 3
+        found.append((m[1], m[group], True, m.start(group), m.end(group)))
+    return sorted(found, key=lambda pair: pair[3])
 
 
 def named_secrets(text: str, threshold: float = 0.5) -> set[tuple[int, int]]:
