@@ -95,8 +95,9 @@ def read_lexicon(vocabulary: DataFrame, most: int = KNOWN_WORDS) -> Lexicon:
         if size > most:
             break
         least = r["n"]
-    known = sorted(((bytes(r["word"]), r["n"]) for r in vocabulary.where(F.col("n") >= least).collect()),
-                   key=lambda x: (-x[1], x[0]))
+    # The end comes first: the model must know it, since it clears the state.
+    counts = {END: 0} | {bytes(r["word"]): r["n"] for r in vocabulary.where((F.col("n") >= least) | (F.length("word") == 0)).collect()}
+    known = sorted(counts.items(), key=lambda x: (x[0] != END, -x[1], x[0]))
     mass = np.full(ENDING_CLASSES, SMOOTHING)
     for r in vocabulary.groupBy(ending.alias("e")).agg((F.sum("n") + SMOOTHING * F.count("*")).alias("m")).collect():
         mass[r["e"]] += r["m"]
@@ -126,7 +127,7 @@ class Model:
     @classmethod
     def start(cls, lexicon: Lexicon) -> Model:
         """Small random weights, and biases that give every word its corpus frequency."""
-        end = lexicon.words.index(END) if END in lexicon.words[:FREQUENT] else -1
+        end = lexicon.words.index(END)
         model = cls(np.random.default_rng(7).normal(0, 0.1, cls.size()).astype(np.float32), end)
         counts = np.full(FREQUENT, SMOOTHING)
         counts[:len(lexicon.counts)] += lexicon.counts[:FREQUENT]
@@ -353,11 +354,11 @@ def score_texts(docs: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, vector
     end = Model.start(lexicon).end
     bottom = lexicon.denominator()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (lexicon.words, lexicon.frequent(), np.log10((lexicon.counts + SMOOTHING) / bottom), vector))
+        (lexicon.words, lexicon.frequent(), np.log10((lexicon.counts + SMOOTHING) / bottom), lexicon.counts > 0, vector))
     in_ending = np.log10(lexicon.ending_mass / bottom)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, frequent, by_count, vector = shared.value
+        words, frequent, by_count, met, vector = shared.value
         known, endings = {w: i for i, w in enumerate(words)}, Endings()
         model = Model(vector.copy(), end)
         for batch in portions(batches):
@@ -374,7 +375,7 @@ def score_texts(docs: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, vector
             ending = np.where(flat >= FREQUENT, base - in_ending[np.maximum(flat - FREQUENT, 0)], 0)
             scores = token_scores(model, flat, sizes).astype(float) / np.log(10) + ending
             first = np.concatenate([[0], np.cumsum([len(inputs[i]) for i in order])[:-1]])
-            sums = [np.add.reduceat(x, first) for x in (scores, base, (rank >= 0).astype(np.int64))]
+            sums = [np.add.reduceat(x, first) for x in (scores, base, ((rank >= 0) & met[rank]).astype(np.int64))]
             rows = batch["_row"].to_numpy()
             out = {"_row": [], "word": [], "n": []}
             for row, rare in zip(rows, unknown):
