@@ -71,15 +71,17 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                             most_removed: float = 1.0) -> DataFrame:
-    """Replace ``text`` by what is left without repeated chunks, and add ``n_removed``, the characters removed.
+                             most_removed: float = 1.0, removed: str = "n_removed") -> DataFrame:
+    """Replace ``text`` by what is left without repeated chunks, and add ``removed``, the characters removed.
+
+    A column of that name is replaced.
 
     A chunk stays in the document with the smallest id.  Null and empty texts, and rows
     without an id, stay as they are.  Documents that lose more than the share
     ``most_removed`` of their characters are left out, unless ``MIN_RUN_WORDS`` words in a
     row remain somewhere.
     """
-    rest = [c for c in docs.columns if c not in (text, doc_id)]
+    rest = [c for c in docs.columns if c not in (text, doc_id, removed)]
     keyed = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")).alias("_doc"),
                         F.col(text).alias("_text"), F.struct(*rest, F.lit(0)).alias("_rest"))
     listed = materialize(repeated_chunks(keyed.where(F.col("_doc")["id"].isNotNull())))
@@ -101,8 +103,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
 
     def judged(runs: Column) -> Column:
         def result(t: Column) -> Column:
-            removed = size - F.length(t)
-            return F.struct(t.alias("text"), removed.alias("removed"), ((removed <= most_removed * size) | F.exists(
+            lost = size - F.length(t)
+            return F.struct(t.alias("text"), lost.alias("removed"), ((lost <= most_removed * size) | F.exists(
                 runs, lambda run: F.size(words_of(run)) >= MIN_RUN_WORDS)).alias("kept"))
         return let(F.array_join(runs, ""), result)
 
@@ -115,7 +117,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
             .where(F.col("_left")["kept"])
             .select(F.col("_doc")["id"].alias(doc_id), F.col("_left")["text"].alias(text),
                     *[F.col("_rest")[c].alias(c) for c in rest],
-                    F.col("_left")["removed"].cast("long").alias("n_removed")))
+                    F.col("_left")["removed"].cast("long").alias(removed)))
 
 
 def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -124,7 +126,7 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "d
     A copy of an earlier document is left with scraps between its chunks, which are of no use.
     A document that quotes much but has a passage of its own keeps all that is left.
     """
-    return remove_repeated_passages(docs, text, doc_id, most_removed=1 - MIN_LEFT).select(*docs.columns)
+    return remove_repeated_passages(docs, text, doc_id, most_removed=1 - MIN_LEFT, removed="_removed").select(*docs.columns)
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,8 +62,10 @@ def format_preferences(pairs: DataFrame, chosen: str = "chosen", rejected: str =
     ``chosen`` and ``rejected`` are arrays of turns with ``role`` and ``text``; null counts
     as no turns.  The result has ``prompt``, ``n_prompt_turns``, both completions as text
     and, for each, the spans to learn.  Equal conversations give two empty completions.
+    Other columns stay, except those with the name of a new one.
     """
-    others = [c for c in pairs.columns if c not in (chosen, rejected)]
+    made = {"prompt", "n_prompt_turns", chosen, rejected, f"{chosen}_spans", f"{rejected}_spans"}
+    others = [c for c in pairs.columns if c not in made]
     none = F.array().cast("array<struct<role:string,text:string>>")
     sides = {side: F.coalesce(F.col(side), none) for side in (chosen, rejected)}
     shared = common_turns(sides[chosen], sides[rejected])

@@ -66,6 +66,9 @@ def test_shared_passages_stay_in_their_first_document_only(spark, odd_docs, no_d
     for i in range(1, 30):
         assert out[i].n_removed >= 100 and len(out[i].text) + out[i].n_removed == len(rows[i][1])
         assert out[i].text.startswith(prose(i)[:100]) and out[i].text.endswith(prose(500 + i)[-100:])
+    named = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, n_removed int")  # a clashing name
+    assert {r.doc_id: r.n_removed for r in line_chunks.remove_repeated_passages(named).collect()} == {i: r.n_removed for i, r in out.items()}
+    assert {r.n_removed for r in line_chunks.drop_repeated_passages(named).collect()} == {7}
     kept = line_chunks.drop_repeated_passages(odd_docs)
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4, 5, 6, 7, 8, 9]  # 1 is a copy of 0

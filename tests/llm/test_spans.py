@@ -32,6 +32,10 @@ def test_lexer_follows_names_to_literals():
     found = lambda t: [t[a:b] for a, b in sorted(secret_scan.named_secrets(t))]
     assert found('K = "abC9xkk2e"\ndb_password = K') == ["abC9xkk2e"]  # made-up credentials
     assert found('{"dbPass": "hunter2!x9", "title": "hunter2!x9y"}') == ["hunter2!x9"]
+    assert found("password: str = 'hunter2!x9'") == found('const apiSecret: string = "hunter2!x9"') == ["hunter2!x9"]
+    assert found('<add key="dbPassword" value="hunter2!x9"/>') == ["hunter2!x9"]
+    assert found('passphrase = "Correct horse, battery 9"\npassword: "please enter your password"') == ["Correct horse, battery 9"]
+    assert found("private_key = '" + "aB3+" * 2000 + "'") == ["aB3+" * 2000]
     assert found("password = ${VAULT}\ncolour: blue\nsecret: meeting") == []
 
 
@@ -55,6 +59,25 @@ def test_labelers_agree_on_reliable_candidates(spark, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_reliabilities_keep_the_direction_of_the_votes():
+    """Most made-up candidates pass their checks, or fail them: either way, those that pass are the likelier ones."""
+    for passing, failing in ((900, 20), (20, 900)):
+        patterns = [(kind, vote + "0" + context, "2_nn", n if context == "0" else n // 10) for kind in ("card", "phone", "iban", "local_phone")
+                    for vote, n in (("+", passing), ("-", failing)) for context in "0+"]
+        odds = dict(zip([p[:2] for p in patterns], personal_data.judge_patterns(patterns)))
+        for kind in ("card", "phone", "iban", "local_phone"):
+            assert odds[kind, "+00"] > odds[kind, "-00"] and odds[kind, "+0+"] > max(0, odds[kind, "-0+"])
+
+
+def test_planted_loose_candidates_are_found_whole(spark):
+    long_name = "x" * 50 + ".y"  # made-up personal data
+    planted = [f"mail {long_name} [at] example [dot] com", "account DE89 3704 0044 0532 0130 00", "ssn 219-09-9999", "call 281 555 0134"]
+    rows = [(i, f"Some words. {planted[i % 4]}, and more.") for i in range(80)] + [(100 + i, f"order version 000-00-{1000 + i} x") for i in range(80)]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(len(got[i]) == 1 for i in range(80)) and not any(got[100 + i] for i in range(80))
+    assert got[0][0].end - got[0][0].start == len(planted[0]) - 5
+
+
 def test_odd_texts_have_defined_spans(odd_docs):
     for found in (odd_docs.select("doc_id", secret_scan.find_secrets(F.col("text")).alias("spans")),
                   personal_data.find_personal_data(odd_docs)):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from dockflow.llm import bpe, html_text, preferences, recurrent_lm
 from tests.llm.conftest import prose
 
+HELD_OUT_ID = next(i for i in range(1000) if zlib.crc32(str(i).encode()) % 10 == 0)
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 
@@ -35,6 +37,19 @@ def test_wrappers_named_after_their_sidebar_keep_the_article():
     assert html_text.main_text(page) == f"{lead}\n\n{text}\n\n{thread}"
 
 
+def test_the_article_is_found_without_names_or_article_tags():
+    page = f"""<body><ul><li><a href=x>Home</a><li><a href=y>More</a></ul><div>Buy this.</div><div><h1>A title</h1><p>{prose(1)}</p>
+      <p>Let <math><mi>x</mi></math> be it.</p><p>{prose(2)}</p></div><footer>c</footer></body>"""
+    assert html_text.main_text(page) == f"A title\n\n{prose(1)}\n\nLet x be it.\n\n{prose(2)}"
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<p x="', '<p x=">', "<!-- ", "<div>"])
+def test_broken_markup_takes_linear_time(piece):
+    start = time.process_time()
+    html_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
 def test_preference_pairs_share_their_prompt_once(spark):
     turn = lambda role, text: {"role": role, "text": text}  # made-up chat turns
     start = [turn("user", "hi"), turn("assistant", "hello")]
@@ -42,7 +57,7 @@ def test_preference_pairs_share_their_prompt_once(spark):
             (2, start, start), (3, None, start), (4, start, start[:1])]
     kind = "array<struct<role:string,text:string>>"
     out = {r.id: r for r in preferences.format_preferences(spark.createDataFrame(
-        rows, f"id int, chosen {kind}, rejected {kind}")).collect()}
+        [(*r, "mine", 9) for r in rows], f"id int, chosen {kind}, rejected {kind}, prompt string, n_prompt_turns int")).collect()}
     assert [out[i].n_prompt_turns for i in (1, 2, 3, 4)] == [3, 2, 0, 1]
     assert out[1].prompt == "<|user|>\nhi<|end|>\n<|assistant|>\nhello<|end|>\n<|user|>\na<|end|>\n"
     assert [out[1].chosen[s.start:s.end] for s in out[1].chosen_spans] == ["good<|end|>"]
@@ -83,3 +98,14 @@ def test_word_scores_are_exact_and_the_model_beats_them(spark, tmp_path):
         assert r.base_score == pytest.approx(base) and math.isfinite(r.score)
     new = [r for r in got.values() if r.held_out]
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
+
+
+@pytest.mark.parametrize("ids", [[HELD_OUT_ID], range(30)])
+def test_odd_training_sets(spark, tmp_path, ids):
+    """No training document at all, or an end that is rarer than the learned words: equal texts score alike."""
+    text = " ".join(f"w{i}" for i in range(3000)) * 2
+    spark.createDataFrame([(i, text) for i in ids], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = recurrent_lm.language_model_report(spark, str(tmp_path)).collect()
+    assert len(got) == len(ids) and all(math.isfinite(r.score) and math.isfinite(r.base_score) for r in got)
+    assert max(r.score for r in got) == pytest.approx(min(r.score for r in got), rel=1e-4)
+    assert (got[0].train_tokens == got[0].n_known == 0) == (len(ids) == 1)
