@@ -117,8 +117,7 @@ readings AS (
        .replace("SELECT DISTINCT crt_dttm", "SELECT DISTINCT run, crt_dttm").replace("SELECT crt_dttm, prev_time,", "SELECT run, crt_dttm, prev_time,")
        .replace("USING (crt_dttm)", "USING (run, crt_dttm)").replace("PARTITION BY stt_id, segment_no", "PARTITION BY run, stt_id, segment_no")
        .replace("SELECT stt_id, stt_nm,", "SELECT run, stt_id, stt_nm,")) + """,
-versions AS (SELECT run, stt_id, crt_dttm, hash(COLUMNS(* EXCLUDE (run, stt_id, crt_dttm))) FROM flows),
-contents AS (SELECT run, stt_id, crt_dttm, md5(concat_ws('|', COLUMNS(* EXCLUDE (run, stt_id, crt_dttm)))) AS content FROM versions),
+contents AS (SELECT run, stt_id, crt_dttm, hash(stt_nm, rent_cnt, return_cnt, lst_prk_cnt, stt_lttd, stt_lgtd) AS content FROM flows),
 steps AS (SELECT *, lag(content) OVER (PARTITION BY stt_id, crt_dttm ORDER BY run) AS before FROM contents)
 SELECT r.load_ymd, (SELECT count(*) FROM records WHERE strftime(msg_ts AT TIME ZONE 'UTC' + INTERVAL 9 HOUR, '%Y%m%d') = r.load_ymd) AS new_records,
        count(s.run) FILTER (s.before IS NULL) AS rows_added, count(s.run) FILTER (s.before <> s.content) AS rows_changed, count(s.run) AS table_rows
