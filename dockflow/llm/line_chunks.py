@@ -1,9 +1,10 @@
 """Removal of passages that repeat across documents, by content-defined chunks of lines.
 
 A text is a sequence of lines, with long lines broken after sentences and clauses.
-A chunk runs from one line where the lines' hashes turn, from rising to falling or back, to
-the next, so any two neighbouring lines share a chunk.  Such boundaries depend only on the
-lines around them, so a passage yields the same chunks wherever it stands.  A chunk
+A hash of the last lines rolls over the hashes of all lines, and where it falls into most of
+its residue classes, a chunk ends and the next begins with the same line, so any two
+neighbouring lines share a chunk.  Such boundaries depend only on the lines just before
+them, so a passage yields the same chunks wherever it stands.  A chunk
 of several lines that occurs more than once in the corpus keeps its first occurrence; the
 others are removed after their bytes were compared with it.  Everything runs as built-in
 Spark functions.
@@ -19,8 +20,13 @@ from dockflow.llm.texts import read_text_table
 from dockflow.session import materialize
 
 # A line ends after a line break, or after a mark and the space behind it.
-LINE_ENDS = r"(?<=\n)|(?<=[.!?,;:] )"
+# The first condition only spares most positions the second.  No empty line follows the last separator.
+LINE_ENDS = r"(?<=[\n ])(?<=\n|[.!?,;:] )(?!\z)"
 MIN_CHARS = 40
+# Lines under the rolling hash, and the modulus at which all residues but one make a boundary.
+# Few lines and frequent boundaries keep the chunks close to the edges of a shared passage.
+ROLLED_LINES = 2
+BOUNDARY_MODULUS = 3
 # A document is worth keeping if this share of its characters is left, or a run of this many words between cuts.
 MIN_LEFT = 0.5
 MIN_RUN_WORDS = 50
@@ -35,24 +41,34 @@ def chunk_text(lines: Column, first: Column, size: Column) -> Column:
     return F.array_join(F.slice(lines, first, size), "")
 
 
+def rolling_hash(hashes: Column, i: Column) -> Column:
+    """Cyclic polynomial hash of the ``ROLLED_LINES`` lines that end at line ``i`` (from 0), from their hashes."""
+    rolled = F.get(hashes, i)
+    for back in range(1, ROLLED_LINES):
+        older = F.get(hashes, i - back)
+        rolled = rolled.bitwiseXOR(F.shiftleft(older, back).bitwiseOR(F.shiftrightunsigned(older, 64 - back)))
+    return rolled
+
+
 def chunks_of(text: Column) -> Column:
-    """Chunks of several lines: position of the first line, number of lines, 64-bit hash of the text.
+    """Chunks of several lines: position of the first line, number of lines, 64-bit hash of the lines.
 
     The last line of a chunk is the first of the next.
     """
-    def chunks(lines: Column, turns: Column) -> Column:
-        def chunk(first: Column, k: Column) -> Column:
-            size = F.get(turns, k + 1) + 1 - first
-            return let(F.rtrim(chunk_text(lines, first, size)), lambda s: F.when(F.length(s) >= MIN_CHARS, F.struct(
-                first.alias("first"), size.alias("size"), F.xxhash64(s).alias("hash"))))
-        return F.filter(F.transform(F.slice(turns, 1, F.size(turns) - 1), chunk), lambda c: c.isNotNull())
-
-    def turns(hashes: Column) -> Column:
+    def bounds(hashes: Column) -> Column:
         return F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: (i == 1) | (i == F.size(hashes)) | (
-            (F.get(hashes, i - 1) < F.get(hashes, i - 2)) != (F.get(hashes, i) < F.get(hashes, i - 1))))
+            rolling_hash(hashes, i - 1) % BOUNDARY_MODULUS != 0))
+
+    def chunks(lines: Column, hashes: Column, found: Column) -> Column:
+        def chunk(first: Column, k: Column) -> Column:
+            size = F.get(found, k + 1) + 1 - first
+            return F.when(F.length(chunk_text(lines, first, size)) >= MIN_CHARS, F.struct(
+                first.alias("first"), size.alias("size"), F.xxhash64(F.slice(hashes, first, size)).alias("hash")))
+        return F.filter(F.transform(F.slice(found, 1, F.size(found) - 1), chunk), lambda c: c.isNotNull())
 
     return let(lines_of(text), lambda lines: let(
-        let(F.transform(lines, lambda line: F.xxhash64(F.rtrim(line))), turns), lambda found: chunks(lines, found)))
+        F.transform(lines, lambda line: F.xxhash64(F.rtrim(line))), lambda hashes: let(
+            bounds(hashes), lambda found: chunks(lines, hashes, found))))
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -88,8 +104,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
 
     # Compare bytes: a hash that stands for different texts removes nothing.
     texts = keyed.join(listed.hint("shuffle_hash"), "_doc").select(
-        lines_of(F.col("_text")).alias("_lines"), "_chunks").select(F.explode(F.transform("_chunks", lambda c: F.struct(
-            c["hash"].alias("hash"), F.rtrim(chunk_text(F.col("_lines"), c["first"], c["size"])).alias("text")))).alias("c"))
+        let(lines_of(F.col("_text")), lambda lines: F.transform("_chunks", lambda c: F.struct(c["hash"].alias("hash"), F.transform(
+            F.slice(lines, c["first"], c["size"]), F.rtrim).alias("lines")))).alias("_found")).select(F.explode("_found").alias("c"))
     unlike = texts.select("c.*").distinct().groupBy("hash").count().where("count > 1").select("hash")
     cuts = (listed.select("_doc", F.explode("_chunks").alias("c")).select("_doc", "c.*").where("not keep")
             .join(unlike, "hash", "left_anti")

@@ -87,6 +87,33 @@ def test_any_two_neighbouring_lines_share_a_chunk(spark):
     assert out.text.startswith(prose(1)[:-20]) and out.text.endswith(prose(51)[20:])
 
 
+def without_repeats(rows):
+    """The texts of ``rows`` without chunks that a smaller id has, worked out document by document."""
+    def chunks(text):
+        lines = re.findall(r"(?s).+?(?:\n|[.!?,;:] |$(?!\n))", text) or [""]
+        hashes = [xxhash.xxh64_intdigest(line.rstrip(" ").encode(), seed=42) for line in lines]
+        turned = [(h << 1 | h >> 63) & (1 << 64) - 1 for h in hashes]
+        signed = lambda x: x - (1 << 64) if x >> 63 else x
+        bounds = [i for i in range(len(lines)) if i in (0, len(lines) - 1) or signed(hashes[i] ^ turned[i - 1]) % 3]
+        return lines, [(a, b + 1) for a, b in zip(bounds, bounds[1:]) if len("".join(lines[a:b + 1])) >= 40]
+
+    owners, left = {}, {}
+    same = lambda lines, a, b: tuple(line.rstrip(" ") for line in lines[a:b])
+    for doc_id, text in sorted(rows):
+        lines, found = chunks(text)
+        cut = {i for a, b in found if owners.setdefault(same(lines, a, b), doc_id) != doc_id for i in range(a, b)}
+        left[doc_id] = "".join(line for i, line in enumerate(lines) if i not in cut)
+    return left
+
+
+def test_line_dedup_equals_brute_force(spark):
+    clause = lambda i: f"{prose(i, 4 + i % 5)}{['. ', ', ', chr(10), '! '][i % 4]}"
+    rows = [(d, "".join(clause((d * 7 + i * (1 + d % 3)) % 90) for i in range(d % 40))) for d in range(120)]
+    got = line_chunks.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == without_repeats(rows)
+    assert sum(len(t) for _, t in rows) > 1.2 * got.selectExpr("sum(length(text))").first()[0]
+
+
 def test_documents_that_quote_much_keep_their_own_passages(spark):
     quoted, own = prose(70, 4000), prose(71, 100)
     rows = [(1, quoted), (2, f"{own} {quoted}"), (3, quoted + " ok.")]
