@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.quality import let, words_of
 from dockflow.llm.texts import read_text_table
-from dockflow.session import materialize
+from dockflow.session import materialize, run_folder
 
 # A line ends after a line break, or after a mark and the space behind it.
 # The first condition only spares most positions the second.  No empty line follows the last separator.
@@ -78,7 +78,10 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     before the shuffle, so a passage that very many documents share gathers nowhere; the
     join back is one that Spark can split.
     """
-    found = docs.select("_doc", F.explode(chunks_of(F.col("_text"))).alias("c")).select("_doc", "c.*")
+    # Written once, as the chunks are read twice and take longer to find than to read.
+    path = run_folder(docs.sparkSession, "line-chunks")
+    docs.select("_doc", chunks_of(F.col("_text")).alias("_found")).write.parquet(path)
+    found = docs.sparkSession.read.parquet(path).select("_doc", F.explode("_found").alias("c")).select("_doc", "c.*")
     owner = F.col("_doc")["id"]
     known = (found.groupBy("hash").agg(F.min(owner).alias("least"), F.max(owner).alias("most"))
              .where("least <> most").select("hash", "least"))
