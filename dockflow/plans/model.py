@@ -47,6 +47,13 @@ def flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flow_ops.flows_from_segmented(segmented_readings(spark, tables_dir))
 
 
+def flows_of(readings: DataFrame) -> DataFrame:
+    """Flows over the given valid readings, which are read twice; their own poll times set the segments."""
+    times = readings.select("crt_dttm").distinct()
+    seg = seg_ops.materialize_segments(seg_ops.segment_times(times))
+    return flow_ops.flows_from_segmented(seg_ops.attach_segments(readings, seg))
+
+
 def holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "holiday_calendar")
 
@@ -163,10 +170,7 @@ def on_time_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     reading of its station; this is the batch equivalent, with segments taken
     over the remaining readings.
     """
-    on_time = snap_ops.drop_late(readings(spark, tables_dir))
-    times = on_time.select("crt_dttm").distinct()
-    seg = seg_ops.materialize_segments(seg_ops.segment_times(times))
-    return flow_ops.flows_from_segmented(seg_ops.attach_segments(on_time, seg))
+    return flows_of(snap_ops.drop_late(readings(spark, tables_dir)))
 
 
 # The same views over the readings that are not late.

@@ -20,9 +20,6 @@ from dockflow.plans.model import READINGS_SQL_CTES, TYPED_FLOWS_SQL_CTES
 from dockflow.session import materialize, run_folder
 from dockflow.sinks.catalog import overwrite_partitions
 
-def typed_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_day_type(model.flows(spark, tables_dir), model.holidays(spark, tables_dir))
-
 
 def hourly_stats_from_flows(flows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Sum and count of parked bikes per station, hour and day type."""
@@ -71,7 +68,7 @@ def stats_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both sides come from the per-day partials; the newest day is marked by an
     equi-join to the one-row table holding the greatest ``ymd``.
     """
-    partials = day_partials(model.flows(spark, tables_dir), model.holidays(spark, tables_dir))
+    partials = materialize(day_partials(model.flows(spark, tables_dir), model.holidays(spark, tables_dir)))
     newest = partials.agg(F.max("ymd").alias("_newest"))
     tagged = partials.join(F.broadcast(newest), partials["ymd"] == newest["_newest"], "left")
     is_newest = F.col("_newest").isNotNull()
@@ -135,10 +132,9 @@ SELECT stt_id, CAST(isodow(try_strptime(ymd, '%Y%m%d')) AS INTEGER) AS day_of_we
 FROM flows GROUP BY 1, 2, 3"""
 
 
-def hourly_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demand_profile(flows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Average rentals and returns per station, hour and day type, per reporting day."""
-    typed = typed_flows(spark, tables_dir)
-    agg = typed.groupBy(*STAT_KEYS).agg(
+    agg = with_day_type(flows, holidays).groupBy(*STAT_KEYS).agg(
         F.sum("rent_cnt").cast("long").alias("rent_total"),
         F.sum("return_cnt").cast("long").alias("return_total"),
         F.countDistinct("ymd").alias("days"))
@@ -147,6 +143,11 @@ def hourly_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                       safe_mean(F.col("return_total"), F.col("days")).alias("avg_return_cnt"))
 
 
+def hourly_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average demand over every flow row."""
+    return demand_profile(model.flows(spark, tables_dir), model.holidays(spark, tables_dir))
+
+
 HOURLY_DEMAND_PROFILE_SQL = "WITH " + TYPED_FLOWS_SQL_CTES + """
 SELECT stt_id, hh, day_type, CAST(sum(rent_cnt) AS BIGINT) AS rent_total,
        CAST(sum(return_cnt) AS BIGINT) AS return_total, count(DISTINCT ymd) AS days,
