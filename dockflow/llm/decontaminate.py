@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm.texts import read_text_table
+from dockflow.session import materialize
 
 WINDOW_WORDS = 10
 # Benchmark text searched in one pass over the documents.  Its tables go to every
@@ -26,6 +27,7 @@ BLOCK_CHARS = 2_000_000
 # A-Z to lower case; every other ASCII character that is no letter or digit to a space.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or c >= 97 and c <= 122 or c >= 128 else 32
                    for c in range(256))
+MORE = "_found_by_next_block"
 FOUND = "n_words bigint, hit_words array<int>, items array<string>"
 
 
@@ -108,20 +110,25 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     an item without an id marks words but is not listed.  A null text has no words.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull())
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
-    parts = []
     for block in range(blocks):
-        mine = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        parts.append(_search(spark.sparkContext.broadcast([tuple(r) for r in mine]), window_words)(F.col(text)))
-    if blocks == 1:
-        return docs.withColumn(found, parts[0])
-    merged = docs.withColumn(found, F.array(*parts))
-    return merged.withColumn(found, F.struct(
-        F.col(found)[0]["n_words"].alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.col(found)["hit_words"]))).alias("hit_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.col(found)["items"]))).alias("items")))
+        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        shared = spark.sparkContext.broadcast([tuple(r) for r in mine])
+        searched = docs.withColumn(MORE if block else found, _search(shared, window_words)(F.col(text)))
+        if blocks == 1:
+            return searched
+        # Each pass is written before the next block is sent, so no task holds more than one block.
+        docs = materialize(add_findings(searched, found) if block else searched)
+        shared.unpersist()
+    return docs
+
+
+def add_findings(docs: DataFrame, found: str) -> DataFrame:
+    """Merge what the last pass found into ``found``."""
+    merged = lambda part: F.array_sort(F.array_union(F.col(found)[part], F.col(MORE)[part])).alias(part)
+    return docs.withColumn(found, F.struct(F.col(found)["n_words"].alias("n_words"), merged("hit_words"), merged("items"))).drop(MORE)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
