@@ -20,6 +20,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def join_stored(rows: DataFrame, stored: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join with rows read back from a table, by sorting both sides.
+
+    Columns that repeat their values are many times smaller in Parquet files than as rows.
+    From the size of the files Spark would take a large table for a small one, and send all its
+    rows through the driver to every task.
+    """
+    return rows.join(stored.hint("merge"), keys, how)
+
+
 def distinct_mapping(mapping: DataFrame, key: str) -> DataFrame:
     """Collapse exact repeats of a key-to-attribute mapping.
 

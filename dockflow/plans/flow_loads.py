@@ -18,6 +18,7 @@ from dockflow.operators import flows as flow_ops
 from dockflow.operators import segments as seg_ops
 from dockflow.operators import snapshots as snap_ops
 from dockflow.operators.flows import FLOW_COLUMNS, FLOW_SCHEMA
+from dockflow.operators.joins import join_stored
 from dockflow.plans import model
 from dockflow.plans.flows import FLOW_DATABASE, FLOW_TABLE, PARTITION_COLUMNS
 from dockflow.plans.model import RECORDS_SQL_CTES, SEGMENT_FLOWS_SQL_CTES
@@ -60,7 +61,7 @@ def store_new_readings(spark: SparkSession, records: DataFrame, load_ymd: str, l
     """
     readings = snap_ops.valid_readings(snap_ops.decode_snapshots(records)).withColumn("ymd", utc_ymd(F.col("crt_dttm")))
     earlier = read_readings(spark, location).where(F.col("load_ymd") < load_ymd)
-    new = readings.join(earlier.select("ymd", "stt_id", "crt_dttm"), ["ymd", "stt_id", "crt_dttm"], "left_anti")
+    new = join_stored(readings, earlier.select("ymd", "stt_id", "crt_dttm"), ["ymd", "stt_id", "crt_dttm"], "left_anti")
     new = new.withColumn("load_ymd", F.lit(load_ymd)).select(*[c.split()[0] for c in READING_SCHEMA.split(", ")])
     catalog.overwrite_partitions(new, location, ["load_ymd", "ymd"])
     return read_readings(spark, location).where(F.col("load_ymd") == load_ymd)
@@ -87,7 +88,7 @@ def load_day(spark: SparkSession, feed: DataFrame, load_ymd: str, table: str, re
         flows = materialize(flows_from_day(read_readings(spark, readings), first).select(*FLOW_COLUMNS))
         others = [c for c in FLOW_COLUMNS if c not in ("stt_id", "crt_dttm")]
         before = spark.table(table).where(F.col("ymd") >= first).select("stt_id", "crt_dttm", F.struct(*others).alias("before"))
-        added, changed = flows.join(before, ["stt_id", "crt_dttm"], "left").agg(
+        added, changed = join_stored(flows, before, ["stt_id", "crt_dttm"]).agg(
             F.count(F.when(F.col("before").isNull(), 1)),
             F.count(F.when(F.col("before").isNotNull() & ~F.struct(*others).eqNullSafe(F.col("before")), 1))).first()
         catalog.replace_table_partitions(spark, flows, table, PARTITION_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dockflow.operators import segments as seg_ops
+from dockflow.operators.joins import join_stored
 from dockflow.plans import companies, flows, model
 
 
@@ -60,3 +61,13 @@ def test_newest_day_read_prunes_partitions(spark, scratch_dir):
 def test_each_message_value_is_parsed_once(spark, sf001):
     plan = model.readings(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("cast(msg_value") == 1
+
+
+def test_rows_read_back_from_a_table_are_not_broadcast(spark, scratch_dir):
+    import os
+
+    stored = os.path.join(scratch_dir, "stored")
+    spark.range(1000).write.parquet(stored)
+    for how in ("left", "left_anti"):
+        text = plan_text(join_stored(spark.range(10), spark.read.parquet(stored), ["id"], how))
+        assert "SortMergeJoin" in text and "Broadcast" not in text
