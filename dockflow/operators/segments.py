@@ -44,9 +44,10 @@ def segment_times(times: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS,
 
     Returns ``crt_dttm, segment_no, is_seed, prev_time, time_index`` with one
     row per distinct time; ``segment_no`` starts at 1 and has no holes, and
-    ``time_index`` is the time's 1-based rank among all poll times.
+    ``time_index`` is the time's 1-based rank among all poll times.  The times are used
+    twice and are few next to the records that they come from, so they are stored first.
     """
-    t = (times.select("crt_dttm")
+    t = (materialize(times.select("crt_dttm"))
          .withColumn("_secs", F.unix_seconds("crt_dttm"))
          .withColumn("_bucket", F.floor(F.col("_secs") / bucket_seconds)))
     in_bucket = Window.partitionBy("_bucket").orderBy("_secs")

@@ -71,3 +71,9 @@ def test_rows_read_back_from_a_table_are_not_broadcast(spark, scratch_dir):
     for how in ("left", "left_anti"):
         text = plan_text(join_stored(spark.range(10), spark.read.parquet(stored), ["id"], how))
         assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_numbering_segments_reads_the_feed_once(spark, sf001):
+    """The poll times are stored before they are used twice."""
+    times = seg_ops.segment_times(seg_ops.poll_times(model.feed(spark, sf001)))
+    assert "FileScan" not in plan_text(times)
