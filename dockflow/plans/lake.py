@@ -64,13 +64,13 @@ def flow_partitions_registered(spark: SparkSession, tables_dir: str) -> DataFram
 
 # --- backfill -------------------------------------------------------------------------
 
-def flows_for_day(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
+def flows_for_day(spark: SparkSession, tables_dir: str, day: str, seg_times: DataFrame | None = None) -> DataFrame:
     """Flows of one ``yyyyMMdd`` day, with state carried from earlier in its segments.
 
     Only readings from the start of the first segment that reaches into the day
-    up to the day's end are converted.
+    up to the day's end are converted.  The feed's segments are worked out unless given.
     """
-    seg = model.segment_times(spark, tables_dir)
+    seg = seg_times if seg_times is not None else model.segment_times(spark, tables_dir)
     the_day = F.to_date(F.lit(day), "yyyyMMdd")
     first_seg = (seg.where(utc_day(F.col("crt_dttm")) == the_day)
                  .agg(F.min("segment_no").alias("s")).collect()[0]["s"])
@@ -85,18 +85,18 @@ def flows_for_day(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
     return flow_ops.flows_from_segmented(segmented).where(F.col("ymd") == F.lit(day))
 
 
-def backfill_day(spark: SparkSession, tables_dir: str, table: str, day: str) -> None:
+def backfill_day(spark: SparkSession, tables_dir: str, table: str, day: str, seg_times: DataFrame | None = None) -> None:
     """Recompute one day and replace that day's hours in the flow table; other days stay.
 
     An hour that the recomputed day no longer has is cleared too.
     """
-    catalog.replace_partition(materialize(flows_for_day(spark, tables_dir, day).select(*FLOW_COLUMNS)),
+    catalog.replace_partition(materialize(flows_for_day(spark, tables_dir, day, seg_times).select(*FLOW_COLUMNS)),
                               table, "ymd", day, PARTITION_COLUMNS)
 
 
-def second_feed_day(spark: SparkSession, tables_dir: str) -> str | None:
+def second_feed_day(spark: SparkSession, tables_dir: str, seg_times: DataFrame | None = None) -> str | None:
     """The second calendar day of the feed's poll times (the default backfill day)."""
-    seg = model.segment_times(spark, tables_dir)
+    seg = seg_times if seg_times is not None else model.segment_times(spark, tables_dir)
     row = seg.agg(F.date_format(F.date_add(F.min(utc_day(F.col("crt_dttm"))), 1), "yyyyMMdd")
                   .alias("d")).collect()[0]
     return row["d"]
@@ -105,10 +105,11 @@ def second_feed_day(spark: SparkSession, tables_dir: str) -> str | None:
 def flow_partition_backfill(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Write the full flow table, then recompute and overwrite one day (default: the second)."""
     table, location = new_flow_table(spark)
-    write_flow_table(spark, model.flows(spark, tables_dir), table, location)
-    target = day or second_feed_day(spark, tables_dir)
+    seg_times = model.segment_times(spark, tables_dir)
+    write_flow_table(spark, model.flows(spark, tables_dir, seg_times), table, location)
+    target = day or second_feed_day(spark, tables_dir, seg_times)
     if target is not None:
-        backfill_day(spark, tables_dir, table, target)
+        backfill_day(spark, tables_dir, table, target, seg_times)
     return spark.table(table).select(*FLOW_COLUMNS)
 
 

@@ -42,9 +42,9 @@ def segmented_readings(spark: SparkSession, tables_dir: str,
     return seg_ops.attach_segments(readings(spark, tables_dir), seg)
 
 
-def flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flows(spark: SparkSession, tables_dir: str, seg_times: DataFrame | None = None) -> DataFrame:
     """The flow relation for the whole feed, computed in memory (not written)."""
-    return flow_ops.flows_from_segmented(segmented_readings(spark, tables_dir))
+    return flow_ops.flows_from_segmented(segmented_readings(spark, tables_dir, seg_times))
 
 
 def flows_of(readings: DataFrame) -> DataFrame:

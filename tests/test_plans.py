@@ -77,3 +77,13 @@ def test_numbering_segments_reads_the_feed_once(spark, sf001):
     """The poll times are stored before they are used twice."""
     times = seg_ops.segment_times(seg_ops.poll_times(model.feed(spark, sf001)))
     assert "FileScan" not in plan_text(times)
+
+
+def test_backfill_numbers_segments_once(spark, scratch_dir, monkeypatch):
+    from dockflow.plans import lake
+    from tests.feedrows import golden_rows, write_tables
+
+    calls, number = [], model.segment_times
+    monkeypatch.setattr(model, "segment_times", lambda *args: calls.append(args) or number(*args))
+    assert lake.flow_partition_backfill(spark, write_tables(spark, scratch_dir, golden_rows())).count() == 10
+    assert len(calls) == 1
