@@ -46,9 +46,14 @@ def replace_day_partials(flows: DataFrame, holidays: DataFrame, day: str, locati
 
 
 def daily_occupancy_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-day statistics in a ``ymd``-partitioned table, stored by one run per day."""
+    """Per-day statistics in a ``ymd``-partitioned table, stored by one run per day.
+
+    The flows are stored by day first, so that each run reads its own day only.
+    """
     location, holidays = run_folder(spark, "daily_occupancy_partials"), model.holidays(spark, tables_dir)
-    flows = materialize(model.flows(spark, tables_dir).select("ymd", "hh", "stt_id", "lst_prk_cnt"))
+    by_day = run_folder(spark, "flows_by_day")
+    overwrite_partitions(model.flows(spark, tables_dir).select("hh", "stt_id", "lst_prk_cnt", "ymd"), by_day, ["ymd"])
+    flows = spark.read.schema("hh STRING, stt_id STRING, lst_prk_cnt INT, ymd STRING").parquet(by_day)
     overwrite_partitions(day_partials(flows.limit(0), holidays), location, ["ymd"])  # so that there is a table without days too
     for row in flows.select("ymd").distinct().collect():
         replace_day_partials(flows, holidays, row.ymd, location)

@@ -87,3 +87,15 @@ def test_backfill_numbers_segments_once(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(model, "segment_times", lambda *args: calls.append(args) or number(*args))
     assert lake.flow_partition_backfill(spark, write_tables(spark, scratch_dir, golden_rows())).count() == 10
     assert len(calls) == 1
+
+
+def test_daily_statistics_read_one_day_of_flows_per_run(spark, scratch_dir, monkeypatch):
+    from dockflow.plans import stats
+    from tests.feedrows import golden_rows, write_tables
+
+    read, replace = {}, stats.replace_day_partials
+    monkeypatch.setattr(stats, "replace_day_partials", lambda flows, holidays, day, location: (
+        read.update({day: plan_text(flows.where(flows.ymd == day))}), replace(flows, holidays, day, location)))
+    stats.daily_occupancy_partials(spark, write_tables(spark, scratch_dir, golden_rows()))
+    assert sorted(read) == ["20240105", "20240106"]
+    assert all("PartitionFilters: [isnotnull(ymd" in plan and day in plan for day, plan in read.items())
