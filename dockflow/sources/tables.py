@@ -27,6 +27,9 @@ SCHEMAS = {
                           "requested_at TIMESTAMP"),
 }
 
+# Feed records that one task decodes and sorts, where a feed is spread over more tasks than its scan has.
+TASK_RECORDS = 500_000
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -38,14 +41,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, by: list[str], min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    A feed stored as a few large row groups scans in a few tasks, and decoding
-    JSON in them would leave most cores idle.  Rows are hashed on ``by`` (a
-    deterministic placement that needs no sort, unlike round-robin).  A large
-    feed already scans in many tasks, and then this is a no-op.
+    """Spread a scan over at least ``min_partitions`` tasks.
+
+    By default these are as many as the cluster has cores, or a multiple of that, so that a task
+    gets at most about ``TASK_RECORDS`` rows and no core waits for a last few tasks.  A feed stored as a few large row groups scans in a few tasks, and
+    decoding JSON in them would leave most cores idle.  Records also take little room in files:
+    a task that reads 128 MB holds millions of them, and sorts them in memory to find copies.
+    Rows are hashed on ``by`` (a deterministic placement that needs no sort, unlike
+    round-robin).  If the scan already has enough tasks, this is a no-op.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    want = min_partitions or cores * max(1, -(-df.count() // (cores * TASK_RECORDS)))
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want, *by)
     return df
